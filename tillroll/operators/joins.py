@@ -1,0 +1,19 @@
+"""Join helpers: broadcast a dimension only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is broadcast; larger ones go through a shuffle join.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows, else return it as is.
+
+    The count runs one small job over the (already narrow) dimension; above the bound the
+    planner chooses a shuffle join and adaptive execution handles skew.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
