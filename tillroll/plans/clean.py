@@ -29,11 +29,22 @@ def conform(df: DataFrame, feed: Feed, staged_at: dt.datetime) -> DataFrame:
     return typed.withColumns({f.name: flag_column(f) for f in feed.flags})
 
 
-def clean(bronze: DataFrame, feed: Feed | str, staged_at: dt.datetime) -> DataFrame:
-    """The latest-loaded row per key, typed and flagged (no write)."""
+def clean(bronze: DataFrame, feed: Feed | str, staged_at: dt.datetime, per_load_null_keys: bool = False) -> DataFrame:
+    """The latest-loaded row per key, typed and flagged (no write).
+
+    With `per_load_null_keys`, a key with a NULL part keeps one row per load instead of
+    one overall, which is what merging the loads one after another produces.
+    """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     columns = [f.name for f in feed.bronze_schema().fields]
-    latest = latest_per_key(bronze.select(*columns), feed.key)
+    rows = bronze.select(*columns)
+    if not per_load_null_keys:
+        return conform(latest_per_key(rows, feed.key), feed, staged_at)
+    any_null = F.lit(False)
+    for k in feed.key:
+        any_null = any_null | F.col(k).isNull()
+    rows = rows.withColumn("__load", F.when(any_null, F.col("_loaded_at")))
+    latest = latest_per_key(rows, [*feed.key, "__load"]).drop("__load")
     return conform(latest, feed, staged_at)
 
 

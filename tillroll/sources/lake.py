@@ -153,8 +153,9 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(src)
 
-    def _own_bronze_version(self, feed: Feed) -> str:
+    def own_bronze(self, feed: Feed | str) -> str:
         """The lake's own Bronze folder, adopting the input table as load 0 on first write."""
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
         own = self.current_version("bronze", feed.name)
         if own is not None:
             return own
@@ -172,7 +173,7 @@ class Lake:
         load replaces its own partial output and never duplicates rows.
         """
         feed = FEEDS[feed] if isinstance(feed, str) else feed
-        own = self._own_bronze_version(feed)
+        own = self.own_bronze(feed)
         if load_id is None:
             ids = [int(c.split("=", 1)[1]) for c in self.storage.children(own) if c.startswith("load_id=")]
             load_id = max(ids, default=0) + 1
@@ -190,7 +191,21 @@ class Lake:
         return self.bronze(feed)
 
     # ------------------------------------------------------ landing and logs
+    def own_landing_files(self) -> str:
+        """The lake's append-only listing folder, adopting the input listing on first use."""
+        own = self.table_dir("landing", "arrivals")
+        if not self.storage.exists(f"{own}/_SUCCESS"):
+            src = self.input_path("landing_files")
+            if src is not None:
+                self.spark.read.schema(LANDING_FILES_SCHEMA).parquet(src).write.mode("append").parquet(own)
+            else:
+                self.spark.createDataFrame([], LANDING_FILES_SCHEMA).write.mode("append").parquet(own)
+        return own
+
     def landing_files(self) -> DataFrame:
+        own = self.table_dir("landing", "arrivals")
+        if self.storage.exists(f"{own}/_SUCCESS"):
+            return self.spark.read.schema(LANDING_FILES_SCHEMA).parquet(own)
         return self._input_or_own("landing", "files", "landing_files", LANDING_FILES_SCHEMA)
 
     def landing_lines(self) -> DataFrame:

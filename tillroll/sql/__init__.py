@@ -31,3 +31,4 @@ def statement(name: str) -> str:
         return body
     ctes = ",\n".join(f"{c} AS (\n{_body(text(c))}\n)" for c in used)
     return f"WITH {ctes}\n{body}"
+ORACLE_QUERIES = ("daily_sales_summary",)

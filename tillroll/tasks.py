@@ -73,3 +73,600 @@ def inventory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.replace_table(
         "gold", "inventory_health", health.repartitionByRange(8, "inventory_date", "store_id", "sku_id"), "inventory_date"
     )
+
+
+# ------------------------------------------------------------ parameters
+def second_latest_load(lake: Lake, feed: str):
+    """Default cutoff: the second-newest distinct load time of a Bronze table."""
+    from pyspark.sql import functions as F
+
+    rows = lake.bronze(feed).select("_loaded_at").distinct().orderBy(F.desc("_loaded_at")).limit(2).collect()
+    return rows[-1][0] if len(rows) == 2 else None
+
+
+def newest_landed_day(lake: Lake, feed_label: str | None = None):
+    """Latest file date in the landing listing (optionally of one feed)."""
+    from pyspark.sql import functions as F
+
+    files = lake.landing_files()
+    if feed_label:
+        files = files.where(F.col("feed") == feed_label)
+    return files.agg(F.max("file_date").alias("d")).first()["d"]
+
+
+def _at(day, hh: int, mm: int):
+    import datetime as dt
+
+    return dt.datetime.combine(day, dt.time(hh, mm))
+
+
+def _clean_all(lake: Lake, clock=None, write: bool = False) -> dict[str, DataFrame]:
+    clock = clock or utc_now()
+    if write:
+        return _silver(lake, "transactions", "inventory", "product", "store", clock=clock)
+    return {f: clean_plan.clean(lake.bronze(f), f, clock) for f in ("transactions", "inventory", "product", "store")}
+
+
+def _marts_from(lake: Lake, silver: dict) -> dict[str, DataFrame]:
+    return marts.write_marts(lake, silver["transactions"], silver["inventory"], silver["store"], silver["product"])
+
+
+# ------------------------------------------------------------ validation
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per table and layer after a full rebuild, with distinct keys for Bronze and Silver."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    silver = _clean_all(lake, write=True)
+    gold = _marts_from(lake, silver)
+    bronze = {f: lake.bronze(f) for f in silver}
+    return checks.table_row_counts(bronze, silver, gold)
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key groups occurring on more than one Bronze row."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    return checks.duplicate_keys({f: lake.bronze(f) for f in checks.FEED_ORDER})
+
+
+def value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per store status and perimeter value of Silver store."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    return checks.value_distribution(clean_plan.clean(lake.bronze("store"), "store", utc_now()))
+
+
+def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date span and row counts of both Silver fact tables."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    s = _clean_all(lake)
+    return checks.high_water_mark(s["transactions"], s["inventory"])
+
+
+def shifted_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store rows loaded shifted from the old file layout, per source file."""
+    from tillroll.plans import checks
+
+    return checks.shifted_store_rows(open_lake(spark, tables_dir).bronze("store"))
+
+
+def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure counts and rates of every Silver quality flag."""
+    from tillroll.plans import checks
+
+    return checks.quality_summary(_clean_all(open_lake(spark, tables_dir)))
+
+
+def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver fact rows held out of marts by their quality gates."""
+    from tillroll.plans import checks
+
+    s = _clean_all(open_lake(spark, tables_dir))
+    return checks.quarantined_rows(s["transactions"], s["inventory"])
+
+
+def missing_business_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar dates without rows inside each Silver fact table's date span."""
+    from tillroll.plans import checks
+
+    s = _clean_all(open_lake(spark, tables_dir))
+    return checks.missing_business_dates(s["transactions"], s["inventory"])
+
+
+def orphan_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs sold but missing from the product catalogue."""
+    from tillroll.plans import checks
+
+    s = _clean_all(open_lake(spark, tables_dir))
+    return checks.orphan_skus(s["transactions"], s["product"])
+
+
+def negative_stock_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop, Silver stock rows with negative or missing on-hand quantity."""
+    from tillroll.plans import checks
+
+    s = _clean_all(open_lake(spark, tables_dir))
+    return checks.negative_stock_by_store(s["inventory"])
+
+
+def padded_store_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop ids that collide once padded to three characters, and the lines they attract."""
+    from tillroll.plans import checks
+
+    s = _clean_all(open_lake(spark, tables_dir))
+    return checks.padded_store_collisions(s["store"], s["transactions"])
+
+
+def late_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Bronze fact file, rows older than the file's own business day."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    return checks.late_fact_rows(lake.bronze("transactions"), lake.bronze("inventory"))
+
+
+def transaction_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction lines re-sent with changed values."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    bronze = lake.bronze("transactions")
+    return checks.transaction_corrections(bronze, clean_plan.clean(bronze, "transactions", utc_now()))
+
+
+def daily_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date and flag, failures of both Silver fact tables."""
+    from tillroll.plans import checks
+
+    s = _clean_all(open_lake(spark, tables_dir))
+    return checks.daily_quality_scorecard(s["transactions"], s["inventory"])
+
+
+def file_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Bronze table and source file: rows, load times and landing listing."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    return checks.file_load_audit({f: lake.bronze(f) for f in checks.FEED_ORDER}, lake.landing_files())
+
+
+def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from first arrival to load for every landed file present in Bronze."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    return checks.load_latency(lake.landing_files(), {f: lake.bronze(f) for f in checks.FEED_ORDER})
+
+
+# ------------------------------------------------------------- dashboard
+def _daily_and_store(lake: Lake):
+    clock = utc_now()
+    tx = clean_plan.clean(lake.bronze("transactions"), "transactions", clock)
+    store = clean_plan.clean(lake.bronze("store"), "store", clock)
+    return marts.daily_sales_summary(tx, store), store
+
+
+def _performance(lake: Lake):
+    clock = utc_now()
+    tx = clean_plan.clean(lake.bronze("transactions"), "transactions", clock)
+    product = clean_plan.clean(lake.bronze("product"), "product", clock)
+    return marts.product_sales_performance(tx, product)
+
+
+def _health(lake: Lake):
+    s = _clean_all(lake)
+    return marts.inventory_health(s["inventory"], s["store"], s["product"])
+
+
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard KPI row over all dates."""
+    from tillroll.plans import dashboard
+
+    daily, store = _daily_and_store(open_lake(spark, tables_dir))
+    return dashboard.kpi_summary(daily, store)
+
+
+def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, profit and units per day."""
+    from tillroll.plans import dashboard
+
+    daily, _ = _daily_and_store(open_lake(spark, tables_dir))
+    return dashboard.revenue_trend(daily, "day")
+
+
+def top_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten shops with the highest revenue over all dates."""
+    from tillroll.plans import dashboard
+
+    daily, _ = _daily_and_store(open_lake(spark, tables_dir))
+    return dashboard.top_stores(daily, 10)
+
+
+def top_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten brands with the most units over all dates."""
+    from tillroll.plans import dashboard
+
+    return dashboard.top_brands(_performance(open_lake(spark, tables_dir)), 10)
+
+
+def stock_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-stock and low-stock shares on the latest stock date."""
+    from tillroll.plans import dashboard
+
+    return dashboard.stock_shares(_health(open_lake(spark, tables_dir)))
+
+
+def stock_status_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock status counts per stock date."""
+    from tillroll.plans import dashboard
+
+    return dashboard.stock_status_trend(_health(open_lake(spark, tables_dir)))
+
+
+def revenue_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per region and country."""
+    from tillroll.plans import dashboard
+
+    daily, _ = _daily_and_store(open_lake(spark, tables_dir))
+    return dashboard.revenue_by_region_month(daily)
+
+
+def department_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly margin per division and department."""
+    from tillroll.plans import dashboard
+
+    return dashboard.department_margin(_performance(open_lake(spark, tables_dir)))
+
+
+def like_for_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of like-for-like shops over the latest 28 days against a year earlier."""
+    from tillroll.plans import dashboard
+
+    daily, store = _daily_and_store(open_lake(spark, tables_dir))
+    return dashboard.like_for_like_growth(daily, store)
+
+
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date, the revenue gap between the two sales marts and its causes."""
+    from tillroll.plans import dashboard
+
+    lake = open_lake(spark, tables_dir)
+    s = _clean_all(lake)
+    daily = marts.daily_sales_summary(s["transactions"], s["store"])
+    perf = marts.product_sales_performance(s["transactions"], s["product"])
+    return dashboard.mart_reconciliation(daily, perf, s["transactions"])
+
+
+def freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest load attempt and latest sales date."""
+    from tillroll.plans import dashboard
+
+    lake = open_lake(spark, tables_dir)
+    daily, _ = _daily_and_store(lake)
+    return dashboard.freshness(spark, lake.run_log(), daily)
+
+
+def operations_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables and rows per layer with the latest load attempt."""
+    from tillroll.plans import dashboard
+
+    lake = open_lake(spark, tables_dir)
+    counts = table_row_counts(spark, tables_dir)
+    return dashboard.operations_panel(spark, counts, lake.run_log())
+
+
+# ------------------------------------------------------------- sketches
+def approx_distinct_skus_per_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct SKUs per selling shop and date."""
+    from tillroll.operators import sketches
+
+    lake = open_lake(spark, tables_dir)
+    return sketches.distinct_skus_per_store_day(clean_plan.clean(lake.bronze("transactions"), "transactions", utc_now()))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate line revenue quantiles per selling shop."""
+    from tillroll.operators import sketches
+
+    lake = open_lake(spark, tables_dir)
+    return sketches.line_amount_quantiles(clean_plan.clean(lake.bronze("transactions"), "transactions", utc_now()))
+
+
+def approx_task_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile run time per task."""
+    from tillroll.plans import runlog
+
+    return runlog.task_duration_percentiles(open_lake(spark, tables_dir).task_history())
+
+
+# --------------------------------------------------------------- run log
+def runs_on_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-log rows of the latest day with runs."""
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import runlog
+
+    log = open_lake(spark, tables_dir).run_log()
+    day = log.agg(F.max(F.to_date("run_timestamp")).alias("d")).first()["d"]
+    return runlog.runs_on(log, day)
+
+
+def run_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, whether fallback, rebuild and alert are needed."""
+    from tillroll.plans import runlog
+
+    return runlog.run_decisions(open_lake(spark, tables_dir).run_log())
+
+
+def failure_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert subject and body for every day without a successful load."""
+    from tillroll.plans import runlog
+
+    return runlog.failure_digest(open_lake(spark, tables_dir).run_log())
+
+
+def recent_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five newest load attempts."""
+    from tillroll.plans import runlog
+
+    return runlog.recent_runs(open_lake(spark, tables_dir).run_log(), 5)
+
+
+def step_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent executions of the inventory merge task with their durations."""
+    from tillroll.plans import runlog
+
+    return runlog.step_durations(open_lake(spark, tables_dir).task_history())
+
+
+def snapshot_size_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension sizes per run and their change since the previous run."""
+    from tillroll.plans import runlog
+
+    return runlog.snapshot_size_trend(open_lake(spark, tables_dir).run_log())
+
+
+def task_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scheduled task, executions by state and run times."""
+    from tillroll.plans import runlog
+
+    return runlog.task_failure_summary(open_lake(spark, tables_dir).task_history())
+
+
+# ------------------------------------------------------------- landing
+def scan_delimited_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed data line split into fields."""
+    from tillroll.sources import landing
+
+    return landing.scan_lines(open_lake(spark, tables_dir).landing_lines())
+
+
+def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines that cannot load, with the first failing column."""
+    from tillroll.sources import landing
+
+    lake = open_lake(spark, tables_dir)
+    return landing.reject_report(lake.landing_files(), lake.landing_lines())
+
+
+def file_arrival_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and file date, landed files and a status."""
+    from tillroll.plans import bronze
+
+    return bronze.file_arrival_check(open_lake(spark, tables_dir).landing_files())
+
+
+def resolve_like_store_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shop's like-for-like anchor shop through the comparable-shop pointers."""
+    from tillroll.plans import stores
+
+    lake = open_lake(spark, tables_dir)
+    return stores.resolve_like_store_chains(clean_plan.clean(lake.bronze("store"), "store", utc_now()))
+
+
+def store_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shops the newest store file adds, drops or changes against Silver store."""
+    from tillroll.plans import bronze
+
+    lake = open_lake(spark, tables_dir)
+    return bronze.store_snapshot_diff(lake, newest_landed_day(lake, "Store"), utc_now())
+
+
+# ------------------------------------------------------------ Bronze loads
+def ingest_new_transaction_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append landed transaction files never loaded before."""
+    from tillroll.plans import bronze
+
+    return bronze.ingest_new_files(open_lake(spark, tables_dir), "transactions", utc_now())
+
+
+def ingest_new_inventory_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append landed inventory files never loaded before."""
+    from tillroll.plans import bronze
+
+    return bronze.ingest_new_files(open_lake(spark, tables_dir), "inventory", utc_now())
+
+
+def swap_product_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Swap Bronze product to the newest product file when it yields rows."""
+    from tillroll.plans import bronze
+
+    lake = open_lake(spark, tables_dir)
+    return bronze.swap_snapshot(lake, "product", newest_landed_day(lake, "Product"), utc_now())[1]
+
+
+def swap_store_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Swap Bronze store to the newest store file when it yields rows."""
+    from tillroll.plans import bronze
+
+    lake = open_lake(spark, tables_dir)
+    return bronze.swap_snapshot(lake, "store", newest_landed_day(lake, "Store"), utc_now())[1]
+
+
+def backfill_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace Bronze transactions with every landed transaction file."""
+    from tillroll.plans import bronze
+    from tillroll.streaming.silver import reset_feed
+
+    lake = open_lake(spark, tables_dir)
+    out = bronze.backfill(lake, "transactions", utc_now())
+    reset_feed(lake, "transactions")
+    return out
+
+
+def backfill_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace Bronze inventory with every landed inventory file."""
+    from tillroll.plans import bronze
+    from tillroll.streaming.silver import reset_feed
+
+    lake = open_lake(spark, tables_dir)
+    out = bronze.backfill(lake, "inventory", utc_now())
+    reset_feed(lake, "inventory")
+    return out
+
+
+def daily_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The primary Bronze load for the newest landed day at 12:30."""
+    from tillroll.plans import bronze
+
+    lake = open_lake(spark, tables_dir)
+    return bronze.daily_bronze_load(lake, _at(newest_landed_day(lake), 12, 30), "PRIMARY")
+
+
+def catch_up_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fallback load for the newest landed day at 16:00, when the primary did not succeed."""
+    from tillroll.plans import bronze
+
+    lake = open_lake(spark, tables_dir)
+    return bronze.catch_up_load(lake, _at(newest_landed_day(lake), 16, 0))
+
+
+def dimension_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload both dimensions from the newest landed day's files."""
+    from tillroll.plans import bronze
+
+    lake = open_lake(spark, tables_dir)
+    return bronze.dimension_repair(lake, newest_landed_day(lake), utc_now())
+
+
+# ------------------------------------------------------------ Silver merges
+def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver transactions as of the second-newest load, merged with the newest load."""
+    from tillroll.plans import refresh
+
+    lake = open_lake(spark, tables_dir)
+    refresh.merge_after(lake, "transactions", second_latest_load(lake, "transactions"), utc_now())
+    return clean_plan.silver(lake, "transactions")
+
+
+def upsert_inventory_pruned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver inventory as of the second-newest load, merged with the newest load, date-pruned."""
+    from tillroll.plans import refresh
+
+    lake = open_lake(spark, tables_dir)
+    refresh.merge_after(lake, "inventory", second_latest_load(lake, "inventory"), utc_now())
+    return clean_plan.silver(lake, "inventory")
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh after the newest load: merge it, rebuild dimensions and marts."""
+    from tillroll.plans import refresh
+
+    lake = open_lake(spark, tables_dir)
+    cutoffs = [c for c in (second_latest_load(lake, "transactions"), second_latest_load(lake, "inventory")) if c]
+    return refresh.incremental_refresh(lake, max(cutoffs) if cutoffs else None, utc_now())
+
+
+def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every Silver and Gold table from all of Bronze."""
+    from tillroll.plans import refresh
+
+    return refresh.full_rebuild(open_lake(spark, tables_dir), utc_now())
+
+
+def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled daily run for the newest landed day at 12:30."""
+    from tillroll.plans import refresh
+
+    lake = open_lake(spark, tables_dir)
+    return refresh.daily_run(lake, _at(newest_landed_day(lake), 12, 30), utc_now())
+
+
+def recovery_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The afternoon recovery run for the newest landed day at 16:00."""
+    from tillroll.plans import refresh
+
+    lake = open_lake(spark, tables_dir)
+    return refresh.recovery_run(lake, _at(newest_landed_day(lake), 16, 0), utc_now())
+
+
+def merge_property_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental against rebuilt, pruned against unpruned, and replayed merges."""
+    from tillroll.plans import properties
+
+    return properties.merge_property_check(spark, tables_dir)
+
+
+def incremental_inventory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory health refreshed for only the dates the newest load touched."""
+    from tillroll.plans import properties
+
+    lake = open_lake(spark, tables_dir)
+    return properties.incremental_inventory_health(lake, second_latest_load(lake, "inventory"), utc_now())
+
+
+# ------------------------------------------------------------- streaming
+def stream_transaction_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction files loaded by the landing stream."""
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.columns import timestamp_literal
+    from tillroll.streaming.files import stream_files
+
+    lake = open_lake(spark, tables_dir)
+    start = utc_now()
+    stream_files(lake, "transactions")
+    return lake.bronze("transactions").where(F.col("_loaded_at") >= timestamp_literal(start))
+
+
+def stream_inventory_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory files loaded by the landing stream."""
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.columns import timestamp_literal
+    from tillroll.streaming.files import stream_files
+
+    lake = open_lake(spark, tables_dir)
+    start = utc_now()
+    stream_files(lake, "inventory")
+    return lake.bronze("inventory").where(F.col("_loaded_at") >= timestamp_literal(start))
+
+
+def stream_transactions_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver transactions kept by the Bronze change stream."""
+    from tillroll.streaming.silver import stream_to_silver
+
+    lake = open_lake(spark, tables_dir)
+    stream_to_silver(lake, "transactions")
+    return clean_plan.silver(lake, "transactions")
+
+
+def stream_inventory_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver inventory kept by the Bronze change stream."""
+    from tillroll.streaming.silver import stream_to_silver
+
+    lake = open_lake(spark, tables_dir)
+    stream_to_silver(lake, "inventory")
+    return clean_plan.silver(lake, "inventory")
+
+
+def streaming_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sales mart kept current by the transaction change stream."""
+    from tillroll.streaming.sales import stream_daily_sales
+
+    return stream_daily_sales(open_lake(spark, tables_dir))
