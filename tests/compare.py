@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import math
 import os
@@ -23,6 +24,8 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
