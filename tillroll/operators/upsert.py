@@ -23,11 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
-
-# Partition values above this count are listed in the filter in several passes.
-MAX_LISTED_PARTITIONS = 50_000
-
+from tillroll.operators.joins import broadcast_within
 
 @dataclass
 class UpsertResult:
@@ -87,8 +83,7 @@ def upsert(
     """
     keys = list(keys)
     columns = schema.fieldNames()
-    run = uuid.uuid4().hex
-    batch_path = f"{staging_dir}/batch-{run}"
+    batch_path = f"{staging_dir}/batch-{uuid.uuid4().hex}"
     batch.select(*columns).write.parquet(batch_path)
     staged_batch = spark.read.schema(schema).parquet(batch_path)
     merged = staged_batch.count()
@@ -96,23 +91,7 @@ def upsert(
         return UpsertResult(0, [], [])
 
     target = spark.read.schema(schema).parquet(table_path).select(*columns)
-    batch_dates = [r[0] for r in staged_batch.select(partition_col).distinct().collect()]
-    touched = set(batch_dates)
-    full_keys = staged_batch.where(~_any_null(keys)).select(*keys)
-    if not date_in_key:
-        # Lines may move between dates: find where the batch's keys live now.
-        homes = (
-            target.select(*keys, partition_col)
-            .join(broadcast_if_small(full_keys), keys, "left_semi")
-            .select(partition_col)
-            .distinct()
-        )
-        touched |= {r[0] for r in homes.collect()}
-    touched = sorted(touched, key=lambda d: (d is None, d))
-    if prune:
-        existing = target.where(_partition_filter(partition_col, touched))
-    else:
-        existing = target
+    batch_dates = {r[0] for r in staged_batch.select(partition_col).distinct().collect()}
 
     # Target rows replaced by the batch: equal full key, or (NULL key part) same key
     # null-safely and the same load, so that a replayed batch does not duplicate them.
@@ -120,27 +99,44 @@ def upsert(
         *[F.col(k).alias(f"__b_{k}") for k in keys],
         F.col("_loaded_at").alias("__b_loaded"), _any_null(keys).alias("__b_nullkey"),
     )
+    b = broadcast_within(b, merged)
     match = None
     for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"__b_{k}"))
         match = cond if match is None else match & cond
     match = match & (~F.col("__b_nullkey") | (F.col("_loaded_at") == F.col("__b_loaded")))
-    survivors = existing.join(broadcast_if_small(b), match, "left_anti")
+
+    touched = set(batch_dates)
+    emptied: list = []
+    if not date_in_key:
+        # Lines may move between dates: per date, how many target rows the batch
+        # replaces and how many there are, from one scan of the key columns.
+        flagged = target.select(*keys, "_loaded_at", partition_col).join(b, match, "left").select(
+            partition_col, F.col("__b_nullkey").isNotNull().alias("__hit")
+        )
+        per_date = flagged.groupBy(partition_col).agg(
+            F.count("*").alias("__rows"), F.count_if("__hit").alias("__hits")
+        ).where(F.col("__hits") > 0)
+        for r in per_date.collect():
+            touched.add(r[0])
+            if r["__hits"] == r["__rows"] and r[0] not in batch_dates:
+                emptied.append(r[0])
+    touched_list = sorted(touched, key=lambda d: (d is None, d))
+    existing = target.where(_partition_filter(partition_col, touched_list)) if prune else target
+    survivors = existing.join(b, match, "left_anti")
     result = survivors.unionByName(staged_batch)
 
-    out_path = f"{staging_dir}/result-{run}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range split by date then key: each task writes few date folders, a hot date spans several tasks.
-    result.repartitionByRange(parts, partition_col, *keys).write.partitionBy(partition_col).parquet(out_path)
-    staged_result = spark.read.schema(schema).parquet(out_path).select(*columns)
-    present = {r[0] for r in staged_result.select(partition_col).distinct().collect()}
+    # Range split by date then key: each task writes few date folders, a hot date spans
+    # several tasks.  Spark replaces exactly the partitions present in the result.
     (
-        staged_result.write.mode("overwrite")
+        result.repartitionByRange(parts, partition_col, *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_path)
     )
-    emptied = [d for d in touched if d not in present and d is not None]
+    emptied = [d for d in emptied if d is not None]
     if emptied:
         _empty_partitions(spark, table_path, schema, partition_col, emptied)
-    return UpsertResult(merged, [d for d in touched if d in present], emptied)
+    return UpsertResult(merged, [d for d in touched_list if d not in emptied], emptied)

@@ -84,6 +84,16 @@ def new_version_name() -> str:
     return f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer files than the session has cores over all cores.
+
+    A table held in one or two large files is otherwise scanned, and its map side
+    processed, by as many tasks as it has files; tables of many files pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class Lake:
     """Tables of one retail lake; every job reads and writes through this object."""
 
@@ -151,7 +161,7 @@ class Lake:
         src = self.input_path(f"bronze_{feed.name}")
         if src is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(src)
+        return spread(self.spark.read.schema(schema).parquet(src))
 
     def own_bronze(self, feed: Feed | str) -> str:
         """The lake's own Bronze folder, adopting the input table as load 0 on first write."""
@@ -162,7 +172,7 @@ class Lake:
         path = f"{self.table_dir('bronze', feed.name)}/{new_version_name()}"
         src = self.input_path(f"bronze_{feed.name}")
         if src is not None:
-            self.spark.read.schema(feed.bronze_schema()).parquet(src).write.parquet(f"{path}/load_id=0")
+            spread(self.spark.read.schema(feed.bronze_schema()).parquet(src)).write.parquet(f"{path}/load_id=0")
         self.storage.touch(f"{path}/_SUCCESS")
         return path
 
@@ -224,7 +234,7 @@ class Lake:
         path = self.input_path(input_name)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return spread(self.spark.read.schema(schema).parquet(path))
 
     def run_log(self) -> DataFrame:
         own = self.table_dir("log", "run_log")
