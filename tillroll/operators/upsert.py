@@ -54,11 +54,11 @@ def _empty_partitions(spark: SparkSession, table_path: str, schema, partition_co
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + [schema[partition_col]])
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{table_path}'")
     try:
-        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
         for d in dates:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = DATE'{d.isoformat()}') "
-                f"SELECT {cols} FROM {name} WHERE false"
+                f"SELECT {nothing} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
