@@ -131,14 +131,16 @@ def quality_summary(silver: dict) -> DataFrame:
             F.count("*").alias("rows"),
             *[F.count_if(F.col(f) == "FAIL").alias(f) for f in feed.flag_names],
         )
-        for f in feed.flag_names:
-            frames.append(
-                agg.select(
-                    F.lit(name).alias("table_name"), F.lit(f).alias("flag"),
-                    F.col("rows").cast("bigint"), F.col(f).cast("bigint").alias("failed"),
-                    ratio(F.col(f), F.col("rows")).alias("fail_rate"),
-                )
+        stacked = agg.select(
+            "rows",
+            F.explode(F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("failed")) for f in feed.flag_names])).alias("__f"),
+        )
+        frames.append(
+            stacked.select(
+                F.lit(name).alias("table_name"), F.col("__f.flag").alias("flag"), F.col("rows").cast("bigint"),
+                F.col("__f.failed").cast("bigint").alias("failed"), ratio(F.col("__f.failed"), F.col("rows")).alias("fail_rate"),
             )
+        )
     return _union(frames)
 
 

@@ -104,8 +104,8 @@ def write_marts(lake, transactions: DataFrame, inventory: DataFrame, store: Data
             "gold", "product_sales_performance", product_sales_performance(transactions, product)
         ),
     }
-    health = inventory_health(inventory, store, product)
+    # Narrow over date-partitioned Silver: the mart keeps its input's date layout, no shuffle.
     out["inventory_health"] = lake.replace_table(
-        "gold", "inventory_health", health.repartitionByRange(8, "inventory_date", "store_id", "sku_id"), "inventory_date"
+        "gold", "inventory_health", inventory_health(inventory, store, product), "inventory_date"
     )
     return out

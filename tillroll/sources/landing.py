@@ -104,37 +104,40 @@ def reject_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     return out
 
 
+def _relative(path_col, root: str):
+    """Path relative to the landing root, percent-decoding Spark's file URIs."""
+    bare = root.split(":", 1)[-1] if "://" in root or root.startswith("file:") else root
+    return F.url_decode(F.regexp_replace(path_col, r"^.*?" + re.escape(bare.rstrip("/")) + "/", ""))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Listing and lines of a folder of landed delimited files.
 
-    The listing comes from file metadata (modification time as arrival); lines are
-    numbered within each file from the start offset Spark reads them at, which keeps
-    their order (numbers need not be contiguous, the header is the file's first line).
+    The listing comes from file metadata (modification time as arrival time).  Lines are
+    read splittably; a line's number is the byte offset of its split plus its position in
+    the split, which orders lines within a file (numbers need not be contiguous) and gives
+    the first line of every file, its header, number 1.
     """
     root = root.rstrip("/")
-    meta = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select(F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"))
-    )
-    prefix = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1]) + "/", "")
     labels = "|".join(FEEDS_BY_LABEL)
+    meta = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+        _relative(F.col("path"), root).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+    )
     files = meta.select(
-        F.url_decode(prefix).alias("file_path"),
-        F.regexp_extract(F.url_decode(prefix), rf"(?:^|/)({labels})(?:/|_)", 1).alias("feed"),
-        F.try_to_date(F.regexp_extract(F.url_decode(prefix), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias("file_date"),
+        "file_path",
+        F.regexp_extract("file_path", rf"(?:^|/)({labels})(?:/|_)", 1).alias("feed"),
+        F.try_to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias("file_date"),
         "arrived_at",
     )
     text = spark.read.option("recursiveFileLookup", "true").text(root).select(
-        F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + re.escape(root.split(":", 1)[-1]) + "/", "")).alias("file_path"),
+        _relative(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__pos"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    first = text.groupBy("file_path").agg(F.min(F.struct("__start", "__pos")).alias("__first"))
-    lines = text.join(first, "file_path").select(
-        "file_path",
-        F.when(F.struct("__start", "__pos") == F.col("__first"), F.lit(1))
-        .otherwise(F.col("__pos") + F.lit(2)).cast("bigint").alias("line_no"),
-        "line",
+    firsts = text.groupBy("file_path", "__start").agg(F.min("__pos").alias("__first"))
+    numbered = text.join(firsts, ["file_path", "__start"]).select(
+        "file_path", (F.col("__start") + F.col("__pos") - F.col("__first") + F.lit(1)).cast("bigint").alias("line_no"), "line"
     )
-    return files, lines
+    return files, numbered

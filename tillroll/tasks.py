@@ -70,9 +70,7 @@ def inventory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = open_lake(spark, tables_dir)
     s = _silver(lake, "inventory", "store", "product")
     health = marts.inventory_health(s["inventory"], s["store"], s["product"])
-    return lake.replace_table(
-        "gold", "inventory_health", health.repartitionByRange(8, "inventory_date", "store_id", "sku_id"), "inventory_date"
-    )
+    return lake.replace_table("gold", "inventory_health", health, "inventory_date")
 
 
 # ------------------------------------------------------------ parameters
