@@ -67,3 +67,16 @@ def test_text_is_kept_as_loaded(spark):
     rows = [txn(channel_desc="ECOMMERCE ", price_status="  Promo")]
     out = clean(bronze(spark, "transactions", rows), "transactions", CLOCK).first()
     assert out.channel_desc == "ECOMMERCE " and out.price_status == "  Promo"
+
+
+def test_business_time_crosses_midnight():
+    from tillroll.session import business_time
+
+    assert business_time(dt.datetime(2026, 7, 20, 18, 30)).date() == dt.date(2026, 7, 21)
+
+
+def test_business_time_column(spark):
+    from tillroll.functions.columns import utc_to_business
+
+    df = spark.createDataFrame([(dt.datetime(2026, 7, 20, 18, 30),)], "t timestamp_ntz")
+    assert df.select(utc_to_business("t", "Asia/Kolkata").alias("b")).first()["b"] == dt.datetime(2026, 7, 21, 0, 0)

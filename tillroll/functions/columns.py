@@ -89,6 +89,12 @@ def business_date(ts: Column | str) -> Column:
     return F.to_date(c)
 
 
+def utc_to_business(ts: Column | str, zone: str) -> Column:
+    """A UTC wall-clock timestamp as wall-clock time in the business zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), c.cast("timestamp_ntz"))
+
+
 def timestamp_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a naive datetime, with no zone conversion."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

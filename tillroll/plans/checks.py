@@ -50,8 +50,12 @@ def table_row_counts(bronze: dict, silver: dict, gold: dict) -> DataFrame:
     return _union(frames)
 
 
-def duplicate_keys(tables: dict) -> DataFrame:
-    """Key groups with more than one row per table, their loads and whether rows are identical."""
+def duplicate_keys(tables: dict, sample: int | None = None) -> DataFrame:
+    """Key groups with more than one row per table, their loads and whether rows are identical.
+
+    With `sample`, only the first `sample` groups per table by key text are kept (a quick
+    look after a merge); the default lists every group.
+    """
     frames = []
     for name in FEED_ORDER:
         df = tables[name]
@@ -66,13 +70,12 @@ def duplicate_keys(tables: dict) -> DataFrame:
             )
             .where(F.col("rows") > 1)
         )
-        frames.append(
-            grouped.select(
-                F.lit(name).alias("table_name"), key_text(feed.key).alias("key_text"),
-                F.col("rows").cast("bigint"), F.col("loads").cast("bigint"),
-                (F.col("__versions") == 1).alias("identical"),
-            )
+        out = grouped.select(
+            F.lit(name).alias("table_name"), key_text(feed.key).alias("key_text"),
+            F.col("rows").cast("bigint"), F.col("loads").cast("bigint"),
+            (F.col("__versions") == 1).alias("identical"),
         )
+        frames.append(out.orderBy("key_text").limit(sample) if sample else out)
     return _union(frames)
 
 

@@ -135,11 +135,15 @@ def full_rebuild(lake, clock: dt.datetime | None = None) -> DataFrame:
 
 
 # --------------------------------------------------------- scheduled runs
-def daily_run(lake, run_time: dt.datetime, clock: dt.datetime | None = None) -> DataFrame:
-    """Bronze load of new files and the day's snapshots, then the Silver and Gold refresh."""
-    from tillroll.session import utc_now
+def daily_run(lake, run_time: dt.datetime | None = None, clock: dt.datetime | None = None) -> DataFrame:
+    """Bronze load of new files and the day's snapshots, then the Silver and Gold refresh.
+
+    `run_time` is wall-clock time in the business zone, by default now.
+    """
+    from tillroll.session import business_time, utc_now
 
     clock = clock or utc_now()
+    run_time = run_time or business_time()
     just_before = run_time - dt.timedelta(microseconds=1)
     for feed in (TRANSACTIONS, INVENTORY):
         if not lake.has_table("silver", feed.name):
@@ -153,12 +157,13 @@ def daily_run(lake, run_time: dt.datetime, clock: dt.datetime | None = None) ->
     return layered.unionByName(refreshed.select("layer", "table_name", "rows"))
 
 
-def recovery_run(lake, run_time: dt.datetime, clock: dt.datetime | None = None) -> DataFrame:
+def recovery_run(lake, run_time: dt.datetime | None = None, clock: dt.datetime | None = None) -> DataFrame:
     """Fallback load when the primary failed, rebuild after a successful fallback, digest
-    when nothing succeeded that day."""
-    from tillroll.session import utc_now
+    when nothing succeeded that day.  `run_time` is business-zone time, by default now."""
+    from tillroll.session import business_time, utc_now
 
     clock = clock or utc_now()
+    run_time = run_time or business_time()
     day = run_time.date()
     logged = bronze_plan.catch_up_load(lake, run_time)
     fallback_ran = logged.limit(1).count() > 0

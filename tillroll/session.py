@@ -37,3 +37,17 @@ def new_workspace(spark: SparkSession, purpose: str = "lake") -> str:
 def utc_now() -> dt.datetime:
     """Wall-clock UTC time without zone, the default job clock."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def business_time(utc: dt.datetime | None = None, zone: str | None = None) -> dt.datetime:
+    """Wall-clock time in the business zone (default Asia/Kolkata) for a UTC time (default now).
+
+    Run dates and file dates are business dates: 2026-07-20 18:30 UTC is already
+    2026-07-21 in the business zone.
+    """
+    from zoneinfo import ZoneInfo
+
+    from tillroll.schemas import BUSINESS_ZONE
+
+    utc = utc or utc_now()
+    return utc.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(zone or BUSINESS_ZONE)).replace(tzinfo=None)
