@@ -1,4 +1,7 @@
-"""Small hand-made tables for edge-case tests."""
+"""Small hand-made tables for edge-case tests.
+
+All rows here are made up for the tests: invented sales, stock and shop records.
+"""
 
 from __future__ import annotations
 

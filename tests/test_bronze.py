@@ -6,6 +6,7 @@ from builders import LOAD_1, shop, txn
 from lakes import make_lake
 from tillroll.plans import bronze as bronze_plan
 
+# Landed lines below are made up for the tests.
 HEADER_TX = "CHANNEL_ID|CHANNEL_DESC|TRANSACTION_ID|TRANSACTION_DATE|..."
 HEADER_ST = "CHANNEL_DESC|CHANNEL_ID|STORE_ID|..."
 T1 = "2026-06-11/Transactions/Transactions_20260611.csv"

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_within
+from tillroll.sources.lake import Storage
 
 @dataclass
 class UpsertResult:
@@ -88,6 +89,7 @@ def upsert(
     staged_batch = spark.read.schema(schema).parquet(batch_path)
     merged = staged_batch.count()
     if merged == 0:
+        Storage(spark).delete_own(batch_path)
         return UpsertResult(0, [], [])
 
     target = spark.read.schema(schema).parquet(table_path).select(*columns)
@@ -139,4 +141,5 @@ def upsert(
     emptied = [d for d in emptied if d is not None]
     if emptied:
         _empty_partitions(spark, table_path, schema, partition_col, emptied)
+    Storage(spark).delete_own(batch_path)
     return UpsertResult(merged, [d for d in touched_list if d not in emptied], emptied)

@@ -52,6 +52,16 @@ class Storage:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def size(self, path: str) -> int:
+        fs, p = self._fs(path)
+        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+    def delete_own(self, path: str) -> None:
+        """Remove a staging folder this run created (never a table or input path)."""
+        fs, p = self._fs(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def children(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -84,14 +94,21 @@ def new_version_name() -> str:
     return f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer files than the session has cores over all cores.
+# Stored (compressed) bytes per task when a table read from few files is spread out.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
+def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
+    """Spread a table stored in few large files over more tasks, by its stored size.
 
     A table held in one or two large files is otherwise scanned, and its map side
-    processed, by as many tasks as it has files; tables of many files pass unchanged.
+    processed, by as many tasks as it has files.  The task count grows with the stored
+    size (one per ``SPREAD_BYTES_PER_TASK``) up to the session's parallelism, so small
+    dimension tables stay in one task and tables of many files pass unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    wanted = min(cores, max(1, -(-stored_bytes // SPREAD_BYTES_PER_TASK)))
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
 
 
 class Lake:
@@ -161,7 +178,7 @@ class Lake:
         src = self.input_path(f"bronze_{feed.name}")
         if src is None:
             return self.spark.createDataFrame([], schema)
-        return spread(self.spark.read.schema(schema).parquet(src))
+        return spread(self.spark.read.schema(schema).parquet(src), self.storage.size(src))
 
     def own_bronze(self, feed: Feed | str) -> str:
         """The lake's own Bronze folder, adopting the input table as load 0 on first write."""
@@ -172,7 +189,8 @@ class Lake:
         path = f"{self.table_dir('bronze', feed.name)}/{new_version_name()}"
         src = self.input_path(f"bronze_{feed.name}")
         if src is not None:
-            spread(self.spark.read.schema(feed.bronze_schema()).parquet(src)).write.parquet(f"{path}/load_id=0")
+            rows = self.spark.read.schema(feed.bronze_schema()).parquet(src)
+            spread(rows, self.storage.size(src)).write.parquet(f"{path}/load_id=0")
         self.storage.touch(f"{path}/_SUCCESS")
         return path
 
@@ -234,7 +252,7 @@ class Lake:
         path = self.input_path(input_name)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return spread(self.spark.read.schema(schema).parquet(path))
+        return spread(self.spark.read.schema(schema).parquet(path), self.storage.size(path))
 
     def run_log(self) -> DataFrame:
         own = self.table_dir("log", "run_log")
