@@ -15,8 +15,6 @@ from tillroll.functions.columns import db2_timestamp, flag_column, timestamp_lit
 from tillroll.operators.dedup import latest_per_key
 from tillroll.schemas import FEEDS, Feed
 
-# Number of write tasks per Silver fact rebuild; dates are range-split across them.
-DEFAULT_WRITE_PARTITIONS = 8
 
 
 def conform(df: DataFrame, feed: Feed, staged_at: dt.datetime) -> DataFrame:
@@ -48,18 +46,24 @@ def clean(bronze: DataFrame, feed: Feed | str, staged_at: dt.datetime, per_load_
     return conform(latest, feed, staged_at)
 
 
-def layout_for_write(df: DataFrame, feed: Feed, partitions: int = DEFAULT_WRITE_PARTITIONS) -> DataFrame:
+def layout_for_write(df: DataFrame, feed: Feed, partitions: int | None = None) -> DataFrame:
     """Range-split rows by business date then key, so each task writes few date folders
-    and a date holding a large share of rows is still spread over several tasks."""
+    and a date holding a large share of rows is still spread over several tasks.
+
+    The task count defaults to the session's shuffle partitions, sized by the operator
+    for the cluster and data volume.
+    """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(partitions, feed.date_column, *feed.key)
 
 
-def write_silver(lake, feed: Feed | str, silver: DataFrame, partitions: int = DEFAULT_WRITE_PARTITIONS) -> DataFrame:
+def write_silver(lake, feed: Feed | str, silver: DataFrame, partitions: int | None = None) -> DataFrame:
     """Replace a Silver table with `silver` (facts partitioned by business date)."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     if feed.fact:
         return lake.replace_table("silver", feed.name, layout_for_write(silver, feed, partitions), feed.date_column)
-    return lake.replace_table("silver", feed.name, silver.coalesce(1))
+    return lake.replace_table("silver", feed.name, silver)
 
 
 def rebuild_silver(lake, feed: Feed | str, staged_at: dt.datetime) -> DataFrame:
