@@ -21,7 +21,7 @@ ORACLE_QUERIES = (
     "file_load_audit", "transaction_corrections", "daily_quality_scorecard", "mart_reconciliation",
     "padded_store_collisions", "load_latency", "shifted_store_rows", "table_row_counts", "quarantined_rows",
     "failure_digest", "freshness", "like_for_like_growth", "runs_on_day", "step_durations",
-    "resolve_like_store_chains",
+    "resolve_like_store_chains", "stock_cover_days", "return_rate_by_department",
 )
 
 

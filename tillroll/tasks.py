@@ -668,3 +668,22 @@ def streaming_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.streaming.sales import stream_daily_sales
 
     return stream_daily_sales(open_lake(spark, tables_dir))
+
+
+# --------------------------------------------------------- merchandising
+def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of stock left per shop and SKU on the latest stock date."""
+    from tillroll.plans import merchandising
+
+    lake = open_lake(spark, tables_dir)
+    s = _clean_all(lake)
+    return merchandising.stock_cover_days(s["transactions"], marts.inventory_health(s["inventory"], s["store"], s["product"]))
+
+
+def return_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly return rates per division and department."""
+    from tillroll.plans import merchandising
+
+    lake = open_lake(spark, tables_dir)
+    s = _clean_all(lake)
+    return merchandising.return_rate_by_department(s["transactions"], s["product"])
