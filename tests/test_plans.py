@@ -40,3 +40,11 @@ def test_silver_reads_prune_partitions(spark, tables_small):
     plan = _plan(inv.where(F.col("inventory_date") >= F.lit("2026-06-01").cast("date")).select("sku_id"))
     assert "PartitionFilters: [isnotnull(inventory_date" in plan
     assert "ReadSchema: struct<sku_id:string>" in plan
+
+
+def test_dedup_pre_aggregates_before_the_shuffle(spark, tables_small):
+    lake = tasks.open_lake(spark, tables_small)
+    plan = _plan(clean_plan.clean(lake.bronze("inventory"), "inventory", utc_now()))
+    partial = plan.find("partial_max")
+    exchange = plan.find("Exchange hashpartitioning")
+    assert partial > exchange > 0  # the plan string lists the partial step below the shuffle
