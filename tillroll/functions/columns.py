@@ -9,8 +9,8 @@ from tillroll.schemas import Flag
 
 # Shape of the feeds' timestamp text: YYYY-MM-DD-HH.MI.SS.ffffff (six fraction digits).
 DB2_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}-\d{2}\.\d{2}\.\d{2}\.\d{6}$"
-# Same shape without anchors on the fraction requirement: used to spot shifted text.
-TIMESTAMP_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2}-\d{2}\.\d{2}\.\d{2}\.\d{6}$"
+# Shifted store rows are recognised by this same shape, whether or not the time is valid.
+TIMESTAMP_TEXT_SHAPE = DB2_TIMESTAMP_SHAPE
 
 
 def db2_timestamp(col: Column | str) -> Column:

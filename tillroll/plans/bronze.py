@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import date_literal
 from tillroll.plans import clean as clean_plan
 from tillroll.schemas import FEEDS, INVENTORY, PRODUCT, RUN_LOG_SCHEMA, STORE, TRANSACTIONS, Feed
-from tillroll.session import new_workspace
 from tillroll.sources import landing
 
 
@@ -31,7 +31,7 @@ def loaded_paths(lake, feed: Feed) -> DataFrame:
 
 def _stage(lake, df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a new staging folder of this run and read it back."""
-    path = f"{lake.state_dir('staging')}/{purpose}-{new_workspace(lake.spark, 'stage').rsplit('/', 1)[-1]}"
+    path = f"{lake.state_dir('staging')}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return lake.spark.read.schema(df.schema).parquet(path)
 

@@ -18,11 +18,6 @@ def _union(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def distinct_key_count(df: DataFrame, keys) -> DataFrame:
-    """One row: number of distinct keys, NULL parts comparing equal."""
-    return df.groupBy(*keys).agg(F.lit(1).alias("__one")).agg(F.count("*").alias("distinct_keys"))
-
-
 def table_row_counts(bronze: dict, silver: dict, gold: dict) -> DataFrame:
     """Rows (and distinct keys for Bronze and Silver) of every table by layer."""
     frames = []
@@ -66,14 +61,16 @@ def duplicate_keys(tables: dict, sample: int | None = None) -> DataFrame:
             .agg(
                 F.count("*").alias("rows"),
                 F.count_distinct("_loaded_at").alias("loads"),
-                F.count_distinct(F.struct(*cols)).alias("__versions"),
+                # All rows of a group are equal exactly when its smallest and largest row are.
+                F.min(F.struct(*cols)).alias("__lo"),
+                F.max(F.struct(*cols)).alias("__hi"),
             )
             .where(F.col("rows") > 1)
         )
         out = grouped.select(
             F.lit(name).alias("table_name"), key_text(feed.key).alias("key_text"),
             F.col("rows").cast("bigint"), F.col("loads").cast("bigint"),
-            (F.col("__versions") == 1).alias("identical"),
+            F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"),
         )
         frames.append(out.orderBy("key_text").limit(sample) if sample else out)
     return _union(frames)
