@@ -23,6 +23,7 @@ def _spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tillroll-warehouse-"))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("FATAL")
