@@ -280,8 +280,12 @@ def transaction_corrections(bronze_transactions: DataFrame, clean_transactions:
             F.count_distinct("_loaded_at").alias("loads"),
             F.min("_loaded_at").alias("first_loaded_at"),
             F.max("_loaded_at").alias("last_loaded_at"),
-            F.count_distinct("transaction_date").alias("__dates"),
-            F.count_distinct(F.struct("quantity_sold")).alias("__quantities"),
+            # More than one distinct value, from min and max (a NULL quantity is a value).
+            (F.min("transaction_date") < F.max("transaction_date")).alias("__date_moved"),
+            (
+                (F.min("quantity_sold") < F.max("quantity_sold"))
+                | ((F.count_if(F.col("quantity_sold").isNull()) > 0) & (F.count("quantity_sold") > 0))
+            ).alias("__qty_moved"),
         )
         .where(F.col("versions") > 1)
     )
@@ -291,8 +295,8 @@ def transaction_corrections(bronze_transactions: DataFrame, clean_transactions:
     )
     return grouped.join(final, ["transaction_id", "line_id"], "left").select(
         "transaction_id", "line_id", F.col("versions").cast("bigint"), F.col("loads").cast("bigint"),
-        "first_loaded_at", "last_loaded_at", (F.col("__dates") > 1).alias("date_changed"),
-        (F.col("__quantities") > 1).alias("quantity_changed"), "final_date", "final_quantity",
+        "first_loaded_at", "last_loaded_at", F.coalesce(F.col("__date_moved"), F.lit(False)).alias("date_changed"),
+        F.coalesce(F.col("__qty_moved"), F.lit(False)).alias("quantity_changed"), "final_date", "final_quantity",
     )
 
 
