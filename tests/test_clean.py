@@ -80,3 +80,18 @@ def test_business_time_column(spark):
 
     df = spark.createDataFrame([(dt.datetime(2026, 7, 20, 18, 30),)], "t timestamp_ntz")
     assert df.select(utc_to_business("t", "Asia/Kolkata").alias("b")).first()["b"] == dt.datetime(2026, 7, 21, 0, 0)
+
+
+def test_corrections_count_versions_not_repeats(spark):
+    from tillroll.plans.checks import transaction_corrections
+
+    rows = [
+        txn(tid="R", qty=1, load=LOAD_1), txn(tid="R", qty=1, load=LOAD_1),  # a repeated row only
+        txn(tid="Q", qty=1, load=LOAD_1), txn(tid="Q", qty=None, load=LOAD_2),  # quantity to NULL
+        txn(tid="M", day=dt.date(2026, 6, 1), load=LOAD_1), txn(tid="M", day=dt.date(2026, 6, 3), load=LOAD_2),
+    ]
+    bronze_df = bronze(spark, "transactions", rows)
+    out = {r.transaction_id: r for r in transaction_corrections(bronze_df, clean(bronze_df, "transactions", CLOCK)).collect()}
+    assert sorted(out) == ["M", "Q"]
+    assert (out["Q"].versions, out["Q"].quantity_changed, out["Q"].date_changed, out["Q"].final_quantity) == (2, True, False, None)
+    assert (out["M"].date_changed, out["M"].quantity_changed, out["M"].final_date) == (True, False, dt.date(2026, 6, 3))
