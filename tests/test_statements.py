@@ -8,7 +8,7 @@ from compare import assert_same
 from tillroll import sql, tasks
 
 
-@pytest.mark.parametrize("name", sql.ORACLE_QUERIES)
+@pytest.mark.parametrize("name", sql.STATED_JOBS)
 def test_job_matches_statement(spark, tables_mid, name):
     assert_same(getattr(tasks, name)(spark, tables_mid), sql.statement(name), tables_mid)
 

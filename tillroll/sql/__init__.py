@@ -12,7 +12,7 @@ import re
 from importlib import resources
 
 # Jobs whose result a statement here states exactly.
-ORACLE_QUERIES = (
+STATED_JOBS = (
     "daily_sales_summary", "product_sales_performance", "inventory_health",
     "quality_summary", "high_water_mark", "orphan_skus", "negative_stock_by_store", "value_distribution",
     "missing_business_dates", "duplicate_keys", "kpi_summary", "revenue_trend", "top_stores", "top_brands",
