@@ -687,3 +687,10 @@ def return_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame
     lake = open_lake(spark, tables_dir)
     s = _clean_all(lake)
     return merchandising.return_rate_by_department(s["transactions"], s["product"])
+
+
+def stream_inventory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inventory health mart kept current by the inventory change stream."""
+    from tillroll.streaming.inventory import stream_inventory_health as run
+
+    return run(open_lake(spark, tables_dir))
