@@ -128,11 +128,12 @@ def upsert(
     survivors = existing.join(b, match, "left_anti")
     result = survivors.unionByName(staged_batch)
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range split by date then key: each task writes few date folders, a hot date spans
-    # several tasks.  Spark replaces exactly the partitions present in the result.
+    # several tasks, and adaptive execution sizes the tasks from the data (no fixed
+    # count, so a one-day batch does not become thousands of small files).  Spark
+    # replaces exactly the partitions present in the result.
     (
-        result.repartitionByRange(parts, partition_col, *keys)
+        result.repartitionByRange(partition_col, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

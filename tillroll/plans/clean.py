@@ -50,11 +50,11 @@ def layout_for_write(df: DataFrame, feed: Feed, partitions: int | None = None) -
     """Range-split rows by business date then key, so each task writes few date folders
     and a date holding a large share of rows is still spread over several tasks.
 
-    The task count defaults to the session's shuffle partitions, sized by the operator
-    for the cluster and data volume.
+    Without an explicit `partitions`, adaptive execution sizes the write tasks from the
+    data volume.
     """
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(feed.date_column, *feed.key)
     return df.repartitionByRange(partitions, feed.date_column, *feed.key)
 
 
