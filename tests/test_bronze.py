@@ -83,3 +83,10 @@ def test_file_arrival_status(spark):
     out = {(r.feed, r.status, r.files, r.arrivals, r.late_arrivals) for r in bronze_plan.file_arrival_check(files).collect()}
     assert out == {("Transactions", "OK", 1, 2, 1), ("Inventory", "MISNAMED", 1, 1, 0),
                    ("Product", "MISSING", 0, 0, 0), ("Store", "MISSING", 0, 0, 0)}
+
+
+def test_required_files_fail_the_run(spark):
+    lake = _lake(spark)
+    row = bronze_plan.daily_bronze_load(lake, dt.datetime(2026, 6, 11, 12, 30), require_files=True).first()
+    assert row.status == "FAILED" and "Inventory: MISSING" in row.error_message
+    assert lake.bronze("transactions").count() == 1

@@ -90,14 +90,29 @@ def bronze_counts(lake) -> dict[str, int]:
     return {name: lake.bronze(name).count() for name in ("transactions", "inventory", "product", "store")}
 
 
-def daily_bronze_load(lake, run_time: dt.datetime, run_type: str = "PRIMARY") -> DataFrame:
+class MissingFiles(Exception):
+    """The run date's files of some feeds have not landed."""
+
+
+def require_dated_files(lake, day: dt.date) -> None:
+    """Raise unless every feed has exactly one conforming file for `day`."""
+    checked = file_arrival_check(lake.landing_files(), day, day).where(F.col("status") != "OK")
+    problems = [f"{r.feed}: {r.status}" for r in checked.collect()]
+    if problems:
+        raise MissingFiles(f"files for {day.isoformat()} not as expected: " + ", ".join(problems))
+
+
+def daily_bronze_load(lake, run_time: dt.datetime, run_type: str = "PRIMARY", require_files: bool = False) -> DataFrame:
     """Load new fact files and swap both snapshots for the run date, then log the attempt.
 
     Steps run in order with load time `run_time`; the first error stops the rest (steps
     already finished stay).  One run-log row is appended even on failure and returned.
+    A missing file is not an error unless `require_files` is set, in which case the run
+    fails before loading when any feed lacks exactly one conforming file for the day.
     """
     day = run_time.date()
-    steps = [
+    steps = [lambda: require_dated_files(lake, day)] if require_files else []
+    steps += [
         lambda: ingest_new_files(lake, TRANSACTIONS, run_time),
         lambda: ingest_new_files(lake, INVENTORY, run_time),
         lambda: swap_snapshot(lake, PRODUCT, day, run_time),
