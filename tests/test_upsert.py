@@ -91,3 +91,12 @@ def test_incremental_equals_rebuild_for_full_keys(spark, tables_odd):
     rebuilt = clean_plan.clean(lake.bronze("transactions"), "transactions", CLOCK).where(
         F.col("transaction_id").isNotNull()).drop("_staged_at")
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_null_date_partition_is_emptied_when_its_line_moves(spark):
+    rows = [txn(tid="A", day=None, qty=1, load=LOAD_1), txn(tid="B", day=D1, qty=1, load=LOAD_1),
+            txn(tid="A", day=D2, qty=4, load=LOAD_2)]
+    lake = make_lake(spark, bronze_rows={"transactions": rows})
+    merge_after(lake, "transactions", LOAD_1, CLOCK)
+    got = sorted((r.transaction_id, str(r.transaction_date), r.quantity_sold) for r in clean_plan.silver(lake, "transactions").collect())
+    assert got == [("A", "2026-05-02", 4), ("B", "2026-05-01", 1)]

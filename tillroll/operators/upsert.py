@@ -7,7 +7,8 @@ the partitions that hold matched or new rows are read and rewritten:
 * the batch's own dates, and, when the date is not part of the key (a correction can
   move a line to another day), the dates where the batch's keys live today, found by
   a semi-join of the target's key columns against the batch keys;
-* a partition that loses its last row is emptied with a static partition overwrite.
+* a partition that loses its last row (the NULL-date one included) is emptied with a
+  static partition overwrite.
 
 Untouched partitions keep their files.  The new content of the touched partitions is
 staged before it replaces them, because Spark cannot overwrite files it is reading.
@@ -57,8 +58,9 @@ def _empty_partitions(spark: SparkSession, table_path: str, schema, partition_co
     try:
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
         for d in dates:
+            value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = DATE'{d.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {value}) "
                 f"SELECT {nothing} WHERE false"
             )
     finally:
@@ -139,7 +141,6 @@ def upsert(
         .partitionBy(partition_col)
         .parquet(table_path)
     )
-    emptied = [d for d in emptied if d is not None]
     if emptied:
         _empty_partitions(spark, table_path, schema, partition_col, emptied)
     Storage(spark).delete_own(batch_path)
