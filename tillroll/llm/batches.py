@@ -25,8 +25,10 @@ def ship_library(spark: SparkSession) -> None:
         context.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), "tillroll"))
 
 
-def map_stream(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
-    """Apply ``function`` to each partition's stream of Arrow batches.
+def map_stream(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str, rows: int = 1000
+) -> DataFrame:
+    """Apply ``function`` to each partition's stream of Arrow batches, cut to ``rows`` rows at most.
 
     ``function`` yields one dictionary of columns (lists or arrays, in the order of
     ``schema``) for each batch of results. It runs in the tasks, so it must not keep more
@@ -36,7 +38,7 @@ def map_stream(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Ite
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
+        for columns in function(batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[field.name], type=field.type) for field in arrow], schema=arrow
             )

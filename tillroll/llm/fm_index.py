@@ -42,7 +42,7 @@ class FMIndex:
     def __init__(self, passages: list[list[int]], weights: list[int], depth: int):
         lengths = np.array([len(passage) + 1 for passage in passages])
         self.starts = np.cumsum(lengths) - lengths
-        self.lengths = lengths - 1
+        self.lengths, self.weights = lengths - 1, np.array(weights)
         self.text = np.fromiter((word for passage in passages for word in (*passage, 0)), np.int64, int(lengths.sum()))
         distinct = int(self.text.max()) + 1
         order = self._sorted_suffixes(depth)
@@ -68,7 +68,8 @@ class FMIndex:
     def repeated_windows(self, window: int) -> list[np.ndarray]:
         """For each passage which of its ``window``-word sequences occur twice or more, copies counted.
 
-        All passages stream through the index side by side. From its last word each extends a
+        A passage with copies of its own repeats as a whole. All others stream through the
+        index side by side. From its last word each extends a
         match backwards for as long as two copies of it exist: the length reached is the
         matching statistic of that end. A match as long as a window settles all windows in it.
         A match that breaks off shows that no window around the break and its end repeats, so
@@ -76,7 +77,10 @@ class FMIndex:
         """
         count = self.lengths - window + 1
         found = np.zeros((len(self.lengths), int(count.max(initial=0)) + 1), np.int8)
-        lane = np.flatnonzero(count > 0)
+        copied = (self.weights > 1) & (count > 0)
+        found[copied, 0] = 1
+        found[copied, count[copied]] = -1
+        lane = np.flatnonzero((count > 0) & ~copied)
         ends = self.lengths[lane] - 1
         stops, at, limits = np.zeros_like(ends), ends.copy(), count[lane] - 1
         low, high, whole = np.zeros_like(ends), np.full_like(ends, len(self.text)), np.ones(len(lane), bool)

@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, least_words: int = 35, id_col: str = "doc_id
     total, frequent = _frequent_anchors(texts, least_words)
     shards = -(-total // SHARD) or 1
     found = (
-        map_stream(texts, _dealer(least_words, shards, frequent), "shard int, parts binary, passages binary")
+        map_stream(texts, _dealer(least_words, shards, frequent), "shard int, parts binary, passages binary", rows=10_000)
         .groupBy("shard").applyInArrow(_searcher(least_words), "doc_id long, null_id boolean, text_key int, first int, windows long")
         .withColumn("doc_id", F.when(~F.col("null_id"), F.col("doc_id")))
     )

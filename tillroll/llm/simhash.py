@@ -106,7 +106,7 @@ def _links(distinct: DataFrame, max_bits: int, tile: int) -> DataFrame:
             if a:
                 yield {"a": np.concatenate(a), "b": np.concatenate(b)}
 
-    return map_stream(dealt.select("pair", "bits", "fingerprint", "first_id"), run, "a long, b long")
+    return map_stream(dealt.select("pair", "bits", "fingerprint", "first_id"), run, "a long, b long", rows=100_000)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
