@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,15 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import map_batches, map_stream, staged
 
 #: Words whose token ids a Python worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
+#: Marks that end words, each a token by itself after a letter or digit.
+MARKS = (b".", b",")
 
-_known: dict[str, dict[bytes, bytes]] = {}
+#: How byte-level vocabularies write bytes: visible characters as themselves, the others from U+0100 on.
+_UNSEEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or 174 <= byte)]
+VISIBLE = {byte: chr(256 + k) for k, byte in enumerate(_UNSEEN)}
+
+_encoders: dict[str, WordEncoder] = {}
 
 
 def tokenized_pieces(
@@ -33,22 +41,15 @@ def tokenized_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known = _known.setdefault(tokenizer_file, {})
+        encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
         task, made, end = TaskContext.get().partitionId(), Counter(), np.uint32(end_id).tobytes()
         for batch in batches:
-            if len(known) > REMEMBERED:
-                known.clear()
             texts = [(text or b"").split() for text in batch.column(1).to_pylist()]
-            new = list({word for words in texts for word in words if word not in known})
-            spelled = [word.decode("utf-8", "replace") for word in new]
-            for word, encoding in zip(new, tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
+            encoder.learn({word for words in texts for word in words})
+            ids_of = encoder.known.__getitem__
             rows = []
             for doc_id, words in zip(batch.column(0).to_pylist(), texts):
-                ids = b"".join([*map(known.__getitem__, words), end])
+                ids = b"".join([*map(ids_of, words), end])
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     length = len(part) // 4
@@ -60,6 +61,48 @@ def tokenized_pieces(
     return map_stream(texts, run, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long")
 
 
+class WordEncoder:
+    """Token ids of single words as little-endian 32-bit numbers, each distinct word encoded once."""
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has its share of the machine's threads
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {}
+        # A byte-level vocabulary that keeps letters together gives whole words without the other steps.
+        samples = ["the", "straße", "écoute", "größenordnung", "señal", "жизнь", "zzzzqx"]
+        self.direct = [list(ids) for ids in map(self._plain, samples)] == [list(self._full([word])[0]) for word in samples]
+
+    def _plain(self, word: str) -> array:
+        visible = word if word.isascii() else word.encode().decode("latin-1").translate(VISIBLE)
+        return array("I", [token.id for token in self.model.tokenize(visible)])
+
+    def _full(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(encoding.ids, "<u4") for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode those of ``words`` that aren't known. A mark after a letter or digit is a token of its own."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known = self.known
+        new = [word for word in words if word not in known]
+        ends = {word: (word[:-1], word[-1:]) for word in new if word[-1:] in MARKS and word[-2:-1].isalnum()}
+        others = []
+        for part in {part for word in new for part in ends.get(word, (word,)) if part not in known}:
+            text = part.decode("utf-8", "replace")
+            lower = text.lower()
+            if self.direct and text.isalpha() and (text.isascii() or text == lower and is_normalized("NFC", text)):
+                known[part] = self._plain(lower).tobytes()
+            else:
+                others.append((part, text))
+        for start in range(0, len(others), 1000):
+            parts, texts = zip(*others[start : start + 1000])
+            known.update(zip(parts, (ids.tobytes() for ids in self._full(list(texts)))))
+        known.update((word, known[stem] + known[mark]) for word, (stem, mark) in ends.items())
+
+
 def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Fill bins from ``counts`` items of each length; returns (lengths in a bin, number of such bins).
 
