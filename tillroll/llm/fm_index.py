@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: The bits below each place in a 64-bit word.
+BELOW = np.array([(1 << place) - 1 for place in range(64)], np.uint64)
+
 
 class WaveletTree:
     """The symbols of a text, one packed bit vector for each of their bits, most significant first."""
@@ -23,13 +26,12 @@ class WaveletTree:
     def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         for level, packed, before, zeros in self.levels:
             word = places >> 6
-            below = (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
-            ones = before[word] + np.bitwise_count(packed[word] & below)
-            places = np.where((symbols >> level) & 1 == 1, zeros + ones, places - ones)
+            ones = before[word] + np.bitwise_count(packed[word] & BELOW[places & 63])
+            places = np.where(symbols & (1 << level), zeros + ones, places - ones)
         return places
 
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its place."""
+        """How often each symbol occurs before its place; ``places`` may have several rows."""
         return self._descend(symbols, places) - self.origin[symbols]
 
 
@@ -83,11 +85,13 @@ class FMIndex:
         lane = np.flatnonzero((count > 0) & ~copied)
         ends = self.lengths[lane] - 1
         stops, at, limits = np.zeros_like(ends), ends.copy(), count[lane] - 1
-        low, high, whole = np.zeros_like(ends), np.full_like(ends, len(self.text)), np.ones(len(lane), bool)
+        everything = np.array([[0], [len(self.text)]])
+        span, whole = np.repeat(everything, len(lane), axis=1), np.ones(len(lane), bool)
         while len(lane):
             words = self.text[self.starts[lane] + at]
-            low, high = (self.first[words] + self.tree.rank(words, places) for places in (low, high))
-            repeated = self.copies[high] - self.copies[low] >= 2
+            span = self.first[words] + self.tree.rank(words, span)
+            copies = self.copies[span]
+            repeated = copies[1] - copies[0] >= 2
             over = ~repeated | (at == stops)
             k = np.flatnonzero(over)
             if len(k):
@@ -101,8 +105,10 @@ class FMIndex:
                 following = np.where(whole[k], 0, np.where(repeated[k], stops[k] + 1, at[k] + 1))
                 whole[k] = False
                 stops[k], ends[k] = following, following + window - 1
-                low[k], high[k] = 0, len(self.text)
+                span[:, k] = everything
             at = np.where(over, ends, at - 1)
             going = ~over | (stops <= limits)
-            lane, ends, stops, at, limits, low, high, whole = (x[going] for x in (lane, ends, stops, at, limits, low, high, whole))
+            if not going.all():
+                lane, ends, stops, at, limits, whole = (x[going] for x in (lane, ends, stops, at, limits, whole))
+                span = span[:, going]
         return [row[:n] > 0 for row, n in zip(np.cumsum(found, axis=1), np.maximum(count, 0))]

@@ -21,7 +21,7 @@ PLACE_BITS = 28
 #: Windows of a segment, which are told apart by the bits of a signed number.
 MOST_WINDOWS = 63
 #: Segments that one index holds on average, about 50 words each.
-SHARD = 50_000
+SHARD = 100_000
 #: What a shard knows of a segment beside its words. Stored column by column, which packs better.
 PART = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("null_id", "?"), ("text_key", "<i4"), ("first", "<i4")])
 #: An anchor is frequent with this share of all segments, so at most as many are, and with a tenth of a shard at least.
