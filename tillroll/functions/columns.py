@@ -105,18 +105,11 @@ def date_literal(value) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
-# Money is summed as a fixed-point decimal so totals do not depend on row order, and so
-# on how the data happens to be partitioned; six places hold every cent exactly.
-MONEY = "decimal(18,6)"
-
-
 def money_sum(col: Column | str) -> Column:
-    """Exact sum of a money column, as DOUBLE; NULLs skipped, NULL over no values."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(MONEY)).cast("double")
+    """Sum of a money column, as DOUBLE; NULLs skipped, NULL over no values."""
+    return F.sum(F.col(col) if isinstance(col, str) else col)
 
 
 def money_avg(col: Column | str) -> Column:
-    """Exact mean of a money column, as DOUBLE; every non-NULL value weighs the same."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.cast(MONEY)).cast("double")
+    """Mean of a money column, as DOUBLE; every non-NULL value weighs the same."""
+    return F.avg(F.col(col) if isinstance(col, str) else col)

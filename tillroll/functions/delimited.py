@@ -15,9 +15,10 @@ from tillroll.schemas import BIGINT, DATE, DOUBLE, Feed
 
 # One field after a separator: a quoted field that ends at a separator or the line end,
 # or else any run of characters other than the separator.  The line gets a leading
-# separator so that every field, the first included, follows one.
-FIELD_PATTERN = r'\|("(?:[^"]|"")*"(?=\||$)|[^|]*)'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+# separator so that every field, the first included, follows one.  Nothing is matched twice,
+# so a field may be of any length.
+FIELD_PATTERN = r'\|("[^"]*+(?:""[^"]*+)*+"(?=\||$)|[^|]*+)'
+QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"$'
 # Text accepted as a number: optional sign, digits with an optional fraction.
 INTEGER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"

@@ -123,7 +123,7 @@ def daily_bronze_load(lake, run_time: dt.datetime, run_type: str = "PRIMARY", re
         try:
             step()
         except Exception as exc:  # the run log records any failure of a step
-            error = f"{type(exc).__name__}: {exc}\n{traceback.format_exc(limit=3)}".strip()
+            error = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}".strip()
             break
     try:
         counts = bronze_counts(lake)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import MONEY, money_avg, money_sum, pad_id, passes, stock_status, total_available
+from tillroll.functions.columns import money_avg, money_sum, pad_id, passes, stock_status, total_available
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.schemas import MART_GATES
 
@@ -29,14 +29,14 @@ STORE_ID_WIDTH = 3
 
 
 def _sales_measures(mean_column: str, mean_name: str):
-    revenue = F.sum(F.col("total_extended_line_amount").cast(MONEY))
-    cost = F.sum(F.col("total_cost").cast(MONEY))
+    revenue = money_sum("total_extended_line_amount")
+    cost = money_sum("total_cost")
     return [
         F.count_distinct("transaction_id").alias("total_transactions"),
         F.sum("quantity_sold").alias("total_units_sold"),
-        revenue.cast("double").alias("total_revenue"),
-        cost.cast("double").alias("total_cost"),
-        (revenue - cost).cast("double").alias("gross_profit"),
+        revenue.alias("total_revenue"),
+        cost.alias("total_cost"),
+        (revenue - cost).alias("gross_profit"),
         money_sum("discount_amount").alias("total_discount"),
         money_avg(mean_column).alias(mean_name),
     ]

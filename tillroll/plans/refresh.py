@@ -98,10 +98,13 @@ def _report(lake, merged: dict, gold: dict) -> DataFrame:
     return lake.spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
-def incremental_refresh(lake, cutoff: dt.datetime | None = None, clock: dt.datetime | None = None) -> DataFrame:
+def incremental_refresh(
+    lake, cutoff: dt.datetime | None = None, clock: dt.datetime | None = None, since: dt.datetime | None = None
+) -> DataFrame:
     """Merge new fact rows, rebuild both dimensions, then rebuild all three marts.
 
-    `cutoff` defaults to each feed's recorded high-water mark.  Marts are rebuilt even
+    `cutoff` defaults to each feed's recorded high-water mark.  Loads at or after `since` are
+    merged even if the mark has passed them, which changes nothing for rows merged before.  Marts are rebuilt even
     when both merges are skipped.
     """
     from tillroll.session import utc_now
@@ -110,6 +113,8 @@ def incremental_refresh(lake, cutoff: dt.datetime | None = None, clock: dt.datet
     merged = {}
     for feed in (TRANSACTIONS, INVENTORY):
         c = cutoff if cutoff is not None else merged_mark(lake, feed)
+        if since is not None and c is not None:
+            c = min(c, since - dt.timedelta(microseconds=1))
         merged[feed.name] = merge_after(lake, feed, c, clock)
     for name in ("product", "store"):
         clean_plan.rebuild_silver(lake, name, clock)
@@ -150,7 +155,8 @@ def daily_run(lake, run_time: dt.datetime | None = None, clock: dt.datetime | No
             bootstrap_silver(lake, feed, just_before, clock)
             set_merged_mark(lake, feed, just_before)
     bronze_plan.daily_bronze_load(lake, run_time, "PRIMARY")
-    refreshed = incremental_refresh(lake, None, clock)
+    # A rerun with one run time may find files that landed since the first run.
+    refreshed = incremental_refresh(lake, None, clock, since=run_time)
     rows = [("bronze", f, lake.bronze(f).count()) for f in FEED_NAMES]
     rows.append(("log", "run_log", lake.run_log().count()))
     layered = lake.spark.createDataFrame(rows, "layer string, table_name string, rows bigint")

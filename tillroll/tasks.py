@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import marts
-from tillroll.session import new_workspace, utc_now
+from tillroll.session import business_time, new_workspace, utc_now
 from tillroll.sources.lake import Lake
 
 
@@ -480,14 +480,14 @@ def ingest_new_transaction_files(spark: SparkSession, tables_dir: str) -> DataFr
     """Append landed transaction files never loaded before."""
     from tillroll.plans import bronze
 
-    return bronze.ingest_new_files(open_lake(spark, tables_dir), "transactions", utc_now())
+    return bronze.ingest_new_files(open_lake(spark, tables_dir), "transactions", business_time())
 
 
 def ingest_new_inventory_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append landed inventory files never loaded before."""
     from tillroll.plans import bronze
 
-    return bronze.ingest_new_files(open_lake(spark, tables_dir), "inventory", utc_now())
+    return bronze.ingest_new_files(open_lake(spark, tables_dir), "inventory", business_time())
 
 
 def swap_product_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,7 +495,7 @@ def swap_product_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.plans import bronze
 
     lake = open_lake(spark, tables_dir)
-    return bronze.swap_snapshot(lake, "product", newest_landed_day(lake, "Product"), utc_now())[1]
+    return bronze.swap_snapshot(lake, "product", newest_landed_day(lake, "Product"), business_time())[1]
 
 
 def swap_store_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,28 +503,28 @@ def swap_store_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.plans import bronze
 
     lake = open_lake(spark, tables_dir)
-    return bronze.swap_snapshot(lake, "store", newest_landed_day(lake, "Store"), utc_now())[1]
+    return bronze.swap_snapshot(lake, "store", newest_landed_day(lake, "Store"), business_time())[1]
 
 
 def backfill_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace Bronze transactions with every landed transaction file."""
+    """Replace Bronze transactions with every landed transaction file, then rebuild Silver and the marts."""
     from tillroll.plans import bronze
-    from tillroll.streaming.silver import reset_feed
+    from tillroll.plans.refresh import full_rebuild
 
     lake = open_lake(spark, tables_dir)
-    out = bronze.backfill(lake, "transactions", utc_now())
-    reset_feed(lake, "transactions")
+    out = bronze.backfill(lake, "transactions", business_time())
+    full_rebuild(lake)
     return out
 
 
 def backfill_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace Bronze inventory with every landed inventory file."""
+    """Replace Bronze inventory with every landed inventory file, then rebuild Silver and the marts."""
     from tillroll.plans import bronze
-    from tillroll.streaming.silver import reset_feed
+    from tillroll.plans.refresh import full_rebuild
 
     lake = open_lake(spark, tables_dir)
-    out = bronze.backfill(lake, "inventory", utc_now())
-    reset_feed(lake, "inventory")
+    out = bronze.backfill(lake, "inventory", business_time())
+    full_rebuild(lake)
     return out
 
 
@@ -549,7 +549,7 @@ def dimension_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.plans import bronze
 
     lake = open_lake(spark, tables_dir)
-    return bronze.dimension_repair(lake, newest_landed_day(lake), utc_now())
+    return bronze.dimension_repair(lake, newest_landed_day(lake), business_time())
 
 
 # ------------------------------------------------------------ Silver merges
