@@ -40,10 +40,32 @@ def test_ingest_loads_new_files_once(spark):
     assert lake.bronze("transactions").count() == 2
     assert bronze_plan.ingest_new_files(lake, "transactions", when).count() == 0
     assert lake.bronze("transactions").count() == 2
-    rejects = lake.spark.read.parquet(lake.state_dir("rejects") + "/transactions").collect()
+    rejects = lake.rejected_lines("transactions").collect()
     assert [(r.line_no, r.bad_column, r.bad_value) for r in rejects] == [(3, "quantity_sold", "abc")]
 
 
+def test_half_written_load_is_ignored_and_loaded_again(spark):
+    lake = _lake(spark)
+    # What a load that was stopped while its files moved into place leaves behind: rows without a success marker.
+    own = lake.own_bronze("transactions")
+    part = lake.spark.createDataFrame([("A", T1)], "transaction_id string, _source_file string")
+    part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{own}/load_id=1")
+    assert [r.transaction_id for r in lake.bronze("transactions").collect()] == ["X"]
+    bronze_plan.ingest_new_files(lake, "transactions", dt.datetime(2026, 6, 12, 12, 30))
+    assert sorted(r.transaction_id for r in lake.bronze("transactions").collect()) == ["A", "X"]
+
+
+def test_file_without_an_accepted_line_is_taken_once(spark):
+    lake = _lake(spark, extra_files=[_listing(T_LATE, "Transactions", dt.date(2026, 5, 11))],
+                 extra_lines=[(T_LATE, 2, _tx_line("BAD", "many"))])
+    when = dt.datetime(2026, 6, 12, 12, 30)
+    for _ in range(2):
+        bronze_plan.ingest_new_files(lake, "transactions", when)
+    assert sorted(r.file_path for r in lake.rejected_lines("transactions").collect()) == [T_LATE, T1]
+    assert {r.file_path for r in lake.loaded_paths("transactions").collect()} == {LOADED, T1, T_LATE}
+    assert lake.next_load("transactions") == 2
+
+
 def test_month_late_file_loads_on_a_later_run(spark):
     lake = _lake(spark)
     bronze_plan.ingest_new_files(lake, "transactions", dt.datetime(2026, 6, 12, 12, 30))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_pointers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_pointers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Root, hops and cycle flag for every node.
 
     `nodes` has one column ``node``; `edges` has ``node`` and ``next`` with at most one row
@@ -27,7 +27,7 @@ def resolve_pointers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
         F.when(F.col("next").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("hops"),
     )
     state = state.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         other = state.select(F.col("node").alias("__k"), F.col("ptr").alias("__kptr"), F.col("hops").alias("__khops"))
         stepped = state.join(other, state["ptr"] == other["__k"], "left")
         move = F.col("ptr").isNotNull() & F.col("__kptr").isNotNull()

@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_within
 from tillroll.sources.lake import Storage
 
 @dataclass
@@ -103,7 +102,6 @@ def upsert(
         *[F.col(k).alias(f"__b_{k}") for k in keys],
         F.col("_loaded_at").alias("__b_loaded"), _any_null(keys).alias("__b_nullkey"),
     )
-    b = broadcast_within(b, merged)
     match = None
     for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"__b_{k}"))

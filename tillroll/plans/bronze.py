@@ -24,11 +24,6 @@ def _feed(feed) -> Feed:
     return FEEDS[feed] if isinstance(feed, str) else feed
 
 
-def loaded_paths(lake, feed: Feed) -> DataFrame:
-    """Paths already named by Bronze rows of a feed (its load history)."""
-    return lake.bronze(feed).select(F.col("_source_file").alias("file_path")).distinct()
-
-
 def _stage(lake, df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a new staging folder of this run and read it back."""
     path = f"{lake.state_dir('staging')}/{purpose}-{uuid.uuid4().hex}"
@@ -36,26 +31,32 @@ def _stage(lake, df: DataFrame, purpose: str) -> DataFrame:
     return lake.spark.read.schema(df.schema).parquet(path)
 
 
-def ingest_new_files(lake, feed, loaded_at: dt.datetime) -> DataFrame:
-    """Append the feed's landed files never loaded before; returns the appended rows.
+def load_new_files(lake, feed: Feed, listed: DataFrame, loaded_at: dt.datetime) -> DataFrame | None:
+    """Append the files among `listed` that were never loaded before as one load; None if there are none.
 
-    Rejected lines are set aside under the lake's state folder for the reject report.
-    A run with no new files writes nothing.
+    Rejected lines are set aside with the load.  The load history names every file taken, so one
+    without an accepted line is not read again either.
     """
-    feed = _feed(feed)
-    new = landing.feed_files(lake.landing_files(), feed).join(loaded_paths(lake, feed), "file_path", "left_anti")
+    new = landing.feed_files(listed, feed).join(lake.loaded_paths(feed), "file_path", "left_anti")
     new = _stage(lake, new, f"new-{feed.name}")
-    if new.limit(1).count() == 0:
-        return lake.spark.createDataFrame([], feed.bronze_schema())
+    if new.isEmpty():
+        return None
     parsed = _stage(lake, landing.parse_lines(landing.lines_of(lake.landing_lines(), new), feed), f"parsed-{feed.name}")
     rows = landing.accepted_rows(parsed, feed, loaded_at)
-    load_id = lake.append_bronze(feed, rows)
-    parsed.where(F.col("bad_column").isNotNull()).select(
-        "file_path", "line_no", F.lit(feed.file_label).alias("feed"), "bad_column", "bad_value", "line"
-    ).write.mode("overwrite").parquet(f"{lake.state_dir('rejects')}/{feed.name}/load_id={load_id}")
+    lake.append_bronze(feed, rows, new, landing.rejected_rows(parsed, feed))
     return rows
 
 
+def ingest_new_files(lake, feed, loaded_at: dt.datetime) -> DataFrame:
+    """Append the feed's landed files never loaded before; returns the appended rows.
+
+    A run with no new files writes nothing.
+    """
+    feed = _feed(feed)
+    rows = load_new_files(lake, feed, lake.landing_files(), loaded_at)
+    return lake.spark.createDataFrame([], feed.bronze_schema()) if rows is None else rows
+
+
 def snapshot_rows(lake, feed, day: dt.date, loaded_at: dt.datetime) -> DataFrame:
     """Accepted rows of the feed's file for `day`, as Bronze rows (empty when absent)."""
     feed = _feed(feed)
@@ -83,7 +84,7 @@ def backfill(lake, feed, loaded_at: dt.datetime) -> DataFrame:
     paths = landing.feed_files(lake.landing_files(), feed)
     parsed = landing.parse_lines(landing.lines_of(lake.landing_lines(), paths), feed)
     rows = _stage(lake, landing.accepted_rows(parsed, feed, loaded_at), f"backfill-{feed.name}")
-    return lake.replace_bronze(feed, rows)
+    return lake.replace_bronze(feed, rows, paths)
 
 
 def bronze_counts(lake) -> dict[str, int]:

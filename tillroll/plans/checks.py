@@ -230,6 +230,28 @@ def padded_store_collisions(store: DataFrame, transactions: DataFrame, width: in
     )
 
 
+def store_id_width_collisions(store: DataFrame, transactions: DataFrame, widths: tuple[int, ...] = (3, 4)) -> DataFrame:
+    """For each width that shop ids may be padded to: the shops that share a padded id and the lines that reach it.
+
+    Sales lines are counted per unpadded id first, so only one small row per id is padded.
+    """
+    shops = store.where(F.col("store_id").isNotNull()).select("store_id")
+    sold = transactions.where(F.col("store_id_origin").isNotNull()).groupBy("store_id_origin").count()
+    frames = []
+    for width in widths:
+        ids = shops.groupBy(pad_id("store_id", width).alias("padded_id")).agg(F.array_sort(F.collect_set("store_id")).alias("store_ids"))
+        lines = sold.groupBy(pad_id("store_id_origin", width).alias("padded_id")).agg(F.sum("count").alias("lines"))
+        frames.append(
+            ids.join(lines, "padded_id", "full_outer").select(
+                F.lit(width).alias("id_width"), "padded_id",
+                F.coalesce("store_ids", F.array().cast("array<bigint>")).alias("store_ids"),
+                (F.coalesce(F.size("store_ids"), F.lit(0)) >= 2).alias("collides"),
+                F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+            )
+        )
+    return _union(frames)
+
+
 FILE_DATE_PATTERN = r"^(?:historic_data/)?(\d{4}-\d{2}-\d{2})/"
 
 

@@ -1,7 +1,7 @@
 """Gold marts: daily sales per shop, sales per SKU and inventory health.
 
-All three read Silver tables.  Dimensions join by broadcast when their size is
-within a checked bound, so the fact tables are scanned once and the inventory mart
+All three read Silver tables.  Spark joins dimensions by broadcast while their size
+is below its threshold, so the fact tables are scanned once and the inventory mart
 (one row per stock row) never shuffles its fact table.
 """
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money_avg, money_sum, pad_id, passes, stock_status, total_available
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.schemas import MART_GATES
 
 DAILY_SALES_KEYS = ("transaction_date", "store_id", "store_name", "city", "region", "country", "store_type")
@@ -56,7 +55,7 @@ def daily_sales_summary(transactions: DataFrame, store: DataFrame, width: int =
     shops = store.where(F.col("store_id").isNotNull()).select(
         pad_id("store_id", width).alias("__pad"), "store_name", "city", "region", "country", "store_type"
     )
-    joined = lines.join(broadcast_if_small(shops), "__pad", "left")
+    joined = lines.join(shops, "__pad", "left")
     return (
         joined.groupBy(
             "transaction_date", F.col("store_id_origin").alias("store_id"),
@@ -79,7 +78,7 @@ def product_sales_performance(transactions: DataFrame, product: DataFrame) -> Da
         "sku_id", "style_desc", "division_desc", "department_desc", "class_desc",
         "brand", "product_status", "color_desc", "size",
     )
-    joined = lines.join(broadcast_if_small(attrs), "sku_id", "left")
+    joined = lines.join(attrs, "sku_id", "left")
     return joined.groupBy(*PRODUCT_SALES_KEYS).agg(*_sales_measures("discount_amount", "avg_discount"))
 
 
@@ -88,7 +87,7 @@ def inventory_health(inventory: DataFrame, store: DataFrame, product: DataFrame)
     rows = inventory.where(passes(MART_GATES["inventory_health"]))
     shops = store.where(F.col("store_id").isNotNull()).select("store_id", "store_name", "city", "region", "country")
     attrs = product.where(F.col("sku_id").isNotNull()).select("sku_id", "style_desc", "division_desc", "department_desc", "brand")
-    joined = rows.join(broadcast_if_small(shops), "store_id", "left").join(broadcast_if_small(attrs), "sku_id", "left")
+    joined = rows.join(shops, "store_id", "left").join(attrs, "sku_id", "left")
     return joined.select(
         *[c for c in INVENTORY_HEALTH_COLUMNS if c not in ("total_available_qty", "stock_status")],
         total_available().alias("total_available_qty"),

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import date_literal, pad_id, passes, ratio
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.schemas import MART_GATES
 
 
@@ -54,7 +53,7 @@ def return_rate_by_department(transactions: DataFrame, product: DataFrame) -> Da
     attrs = product.where(F.col("sku_id").isNotNull()).select("sku_id", "division_desc", "department_desc")
     lines = transactions.where(F.col("dq_transaction_id") == "PASS").select("transaction_date", "sku_id", "quantity_sold")
     q = F.col("quantity_sold")
-    agg = lines.join(broadcast_if_small(attrs), "sku_id", "left").groupBy(
+    agg = lines.join(attrs, "sku_id", "left").groupBy(
         F.trunc("transaction_date", "month").alias("month"), "division_desc", "department_desc"
     ).agg(
         F.sum(F.when(q > 0, q).otherwise(F.lit(0))).alias("sold_units"),
@@ -64,3 +63,67 @@ def return_rate_by_department(transactions: DataFrame, product: DataFrame) -> Da
         "month", "division_desc", "department_desc", F.col("sold_units").cast("bigint"),
         F.col("returned_units").cast("bigint"), ratio(F.col("returned_units"), F.col("sold_units")).alias("return_rate"),
     )
+
+
+def stock_movement_check(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Changes in a shop's stock of a SKU that receipts and sales since the previous count don't explain.
+
+    Stock is summed over channels; rows without SKU, shop, date or on-hand are left out.  Sales are
+    those shipped by the shop (ids read as numbers).  Both are reduced to one row per SKU, shop and
+    date before they meet, so a window holds at most one row a day.
+    """
+    key = ["sku_id", "store_id", "day"]
+    counts = (
+        inventory.where(F.col("onhand_qty").isNotNull())
+        .groupBy("sku_id", "store_id", F.col("inventory_date").alias("day"))
+        .agg(F.sum("onhand_qty").alias("onhand_qty"), F.sum(F.coalesce("receipts_qty", F.lit(0))).alias("received"))
+    )
+    shop = F.when(F.col("store_id_fullfilled").rlike(r"\A[0-9]+\z"), F.col("store_id_fullfilled").try_cast("bigint"))
+    sales = transactions.groupBy("sku_id", shop.alias("store_id"), F.col("transaction_date").alias("day")).agg(
+        F.sum(F.coalesce("quantity_sold", F.lit(0))).alias("sold")
+    )
+    days = (
+        counts.unionByName(sales, allowMissingColumns=True).dropna(subset=key).groupBy(*key)
+        .agg(*[F.max(name).alias(name) for name in ("onhand_qty", "received", "sold")])
+    )
+    in_order = Window.partitionBy("sku_id", "store_id").orderBy("day")
+    sold_so_far = F.coalesce(F.sum("sold").over(in_order), F.lit(0))
+    counted = days.withColumn("sold_so_far", sold_so_far).where(F.col("onhand_qty").isNotNull())
+    compared = counted.select(
+        "sku_id", "store_id", F.col("day").alias("inventory_date"),
+        F.lag("day").over(in_order).alias("previous_date"), F.lag("onhand_qty").over(in_order).alias("previous_onhand"),
+        "received", (F.col("sold_so_far") - F.lag("sold_so_far").over(in_order)).alias("sold"), "onhand_qty",
+    )
+    expected = F.col("previous_onhand") + F.col("received") - F.col("sold")
+    return compared.where(F.col("previous_date").isNotNull()).withColumn("unexplained_qty", F.col("onhand_qty") - expected)
+
+
+def shop_revenue_forecast(transactions: DataFrame, ahead: int = 28, weeks: int = 8, width: int = 3) -> DataFrame:
+    """Daily revenue per shop for the next `ahead` days, and for the last `ahead` days as a held-out check.
+
+    A day's forecast is the shop's mean revenue on that weekday over the `weeks` weeks before the
+    forecast begins; days without sales count as zero.
+    """
+    lines = transactions.where(passes(MART_GATES["daily_sales_summary"])).dropna(subset=["transaction_date", "store_id_origin"])
+    origin = F.col("store_id_origin")
+    daily = lines.groupBy(
+        F.when(F.length(origin) > width, origin).otherwise(pad_id(origin, width)).alias("store_id"),
+        F.col("transaction_date").alias("forecast_date"),
+    ).agg(F.sum("total_extended_line_amount").alias("revenue"))
+    latest = F.lit(lines.agg(F.max("transaction_date")).first()[0]).cast("date")
+    known, date = F.date_sub(latest, ahead), F.col("forecast_date")
+    cutoffs = F.filter(F.array(known, latest), lambda cutoff: (date <= cutoff) & (date > F.date_sub(cutoff, 7 * weeks)))
+    usual = (
+        daily.select("store_id", F.weekday(date).alias("weekday"), "revenue", F.explode(cutoffs).alias("cutoff"))
+        .groupBy("store_id", "weekday", "cutoff").agg((F.sum("revenue") / weeks).alias("usual"))
+    )
+    span = F.sequence(F.date_add(known, 1), F.date_add(latest, ahead))
+    wanted = daily.select("store_id").distinct().select("store_id", F.explode(span).alias("forecast_date"))
+    wanted = wanted.withColumn("weekday", F.weekday(date)).withColumn("cutoff", F.when(date <= latest, known).otherwise(latest))
+    return (
+        wanted.join(usual, ["store_id", "weekday", "cutoff"], "left").join(daily, ["store_id", "forecast_date"], "left")
+        .select(
+            "store_id", "forecast_date", F.coalesce("usual", F.lit(0.0)).alias("forecast_revenue"),
+            F.when(date <= latest, F.coalesce("revenue", F.lit(0.0))).alias("actual_revenue"),
+        )
+    )

@@ -224,11 +224,3 @@ LANDING_LINES_SCHEMA = T.StructType(
 
 # Time zone of business dates and run times.
 BUSINESS_ZONE = "Asia/Kolkata"
-# Scheduled time of the primary daily load, in the business zone.
-PRIMARY_RUN_TIME = "12:30"
-
-
-def empty_table(spark, feed: Feed | str, layer: str = "bronze"):
-    """An empty DataFrame with a feed's Bronze or Silver schema."""
-    feed = FEEDS[feed] if isinstance(feed, str) else feed
-    return spark.createDataFrame([], feed.bronze_schema() if layer == "bronze" else feed.silver_schema())

@@ -3,6 +3,7 @@
 Layout under ``root``::
 
     bronze/<feed>/version-<v>/load_id=<n>/...   append-only loads of one Bronze generation
+    history/<feed>/version-<v>/load_id=<n>/...  the landed files that each fact load took
     silver/<table>/version-<v>/...              Silver tables; facts partitioned by date
     gold/<table>/version-<v>/...                marts; inventory_health partitioned by date
     log/run_log/...                             append-only run log
@@ -10,7 +11,8 @@ Layout under ``root``::
 
 Replacing a table writes a complete new ``version-*`` folder; readers always take
 the newest version that carries Spark's ``_SUCCESS`` marker, so a half-written
-replacement is never visible and no old file has to be removed first.  Old versions
+replacement is never visible and no old file has to be removed first.  The same marker
+completes a Bronze load: a load stopped halfway is never read, nor does its history count.  Old versions
 stay on storage until an operator prunes them.
 
 A lake may be opened over an ``inputs`` folder of existing tables (``bronze_<feed>.parquet``,
@@ -36,6 +38,9 @@ from tillroll.schemas import (
 )
 
 
+REJECTS_SCHEMA = "file_path string, line_no bigint, feed string, bad_column string, bad_value string, line string"
+
+
 class Storage:
     """Thin access to the Hadoop file system of a path (existence, listing, markers)."""
 
@@ -52,10 +57,6 @@ class Storage:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def size(self, path: str) -> int:
-        fs, p = self._fs(path)
-        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
     def delete_own(self, path: str) -> None:
         """Remove a staging folder this run created (never a table or input path)."""
         fs, p = self._fs(path)
@@ -68,6 +69,19 @@ class Storage:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
+    def rename(self, path: str, target: str) -> None:
+        """Move a folder to a path that does not exist yet."""
+        fs, p = self._fs(path)
+        to = self._jvm.org.apache.hadoop.fs.Path(target)
+        fs.mkdirs(to.getParent())
+        if not fs.rename(p, to):
+            raise OSError(f"could not move {path} to {target}")
+
+    def marked(self, base: str, pattern: str) -> list[str]:
+        """Names of the folders under ``base`` that match ``pattern`` and carry Spark's success marker."""
+        fs, p = self._fs(f"{base}/{pattern}/_SUCCESS")
+        return sorted(str(s.getPath().getParent().getName()) for s in fs.globStatus(p) or [])
+
     def touch(self, path: str, text: str = "") -> None:
         fs, p = self._fs(path)
         out = fs.create(p, True)
@@ -94,23 +108,6 @@ def new_version_name() -> str:
     return f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-# Stored (compressed) bytes per task when a table read from few files is spread out.
-SPREAD_BYTES_PER_TASK = 1 << 20
-
-
-def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
-    """Spread a table stored in few large files over more tasks, by its stored size.
-
-    A table held in one or two large files is otherwise scanned, and its map side
-    processed, by as many tasks as it has files.  The task count grows with the stored
-    size (one per ``SPREAD_BYTES_PER_TASK``) up to the session's parallelism, so small
-    dimension tables stay in one task and tables of many files pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, max(1, -(-stored_bytes // SPREAD_BYTES_PER_TASK)))
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
-
-
 class Lake:
     """Tables of one retail lake; every job reads and writes through this object."""
 
@@ -171,14 +168,14 @@ class Lake:
         schema = feed.bronze_schema()
         own = self.current_version("bronze", feed.name)
         if own is not None:
-            if not any(c.startswith("load_id=") for c in self.storage.children(own)):
+            loads = self.storage.marked(own, "load_id=*")
+            if not loads:
                 return self.spark.createDataFrame([], schema)
-            df = self.spark.read.option("basePath", own).parquet(f"{own}/load_id=*")
-            return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            return self.spark.read.schema(schema).parquet(*[f"{own}/{load}" for load in loads])
         src = self.input_path(f"bronze_{feed.name}")
         if src is None:
             return self.spark.createDataFrame([], schema)
-        return spread(self.spark.read.schema(schema).parquet(src), self.storage.size(src))
+        return self.spark.read.schema(schema).parquet(src)
 
     def own_bronze(self, feed: Feed | str) -> str:
         """The lake's own Bronze folder, adopting the input table as load 0 on first write."""
@@ -190,34 +187,90 @@ class Lake:
         src = self.input_path(f"bronze_{feed.name}")
         if src is not None:
             rows = self.spark.read.schema(feed.bronze_schema()).parquet(src)
-            spread(rows, self.storage.size(src)).write.parquet(f"{path}/load_id=0")
+            self._write_load(feed, path, 0, rows)
         self.storage.touch(f"{path}/_SUCCESS")
         return path
 
-    def append_bronze(self, feed: Feed | str, rows: DataFrame, load_id: int | None = None) -> int:
-        """Append one load to a Bronze fact table; returns the load id used.
+    def _history_dir(self, feed: Feed, own: str) -> str:
+        return f"{self.table_dir('history', feed.name)}/{own.rsplit('/', 1)[1]}"
 
-        The load is written with overwrite into its own ``load_id`` folder, so a retried
-        load replaces its own partial output and never duplicates rows.
+    def _rejects_dir(self, feed: Feed, own: str) -> str:
+        return f"{self.state_dir('rejects')}/{feed.name}/{own.rsplit('/', 1)[1]}"
+
+    def _write_load(
+        self, feed: Feed, own: str, load_id: int, rows: DataFrame,
+        paths: DataFrame | None = None, rejects: DataFrame | None = None,
+    ) -> None:
+        """Write one load of a Bronze generation, complete or not at all.
+
+        The rows are written aside and moved into place last, so readers and streams see all of the
+        load or nothing, and its history and rejected lines count only with it.
         """
+        aside = f"{self.state_dir('staging')}/load-{uuid.uuid4().hex}"
+        rows.select(*feed.bronze_schema().fieldNames()).write.parquet(aside)
+        if feed.fact:
+            if paths is None:
+                written = self.spark.read.schema(feed.bronze_schema()).parquet(aside)
+                paths = written.select(F.col("_source_file").alias("file_path"))
+            paths.select("file_path").distinct().write.parquet(f"{self._history_dir(feed, own)}/load_id={load_id}")
+        if rejects is not None:
+            rejects.write.parquet(f"{self._rejects_dir(feed, own)}/load_id={load_id}")
+        self.storage.rename(aside, f"{own}/load_id={load_id}")
+
+    def next_load(self, feed: Feed | str) -> int:
+        """A load id above all that were ever begun in the current generation, finished or not."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         own = self.own_bronze(feed)
-        if load_id is None:
-            ids = [int(c.split("=", 1)[1]) for c in self.storage.children(own) if c.startswith("load_id=")]
-            load_id = max(ids, default=0) + 1
-        cols = [f.name for f in feed.bronze_schema().fields]
-        rows.select(*cols).write.mode("overwrite").parquet(f"{own}/load_id={load_id}")
+        begun = [
+            name for folder in (own, self._history_dir(feed, own), self._rejects_dir(feed, own))
+            for name in self.storage.children(folder)
+        ]
+        return max((int(c.split("=", 1)[1]) for c in begun if c.startswith("load_id=")), default=0) + 1
+
+    def append_bronze(
+        self, feed: Feed | str, rows: DataFrame, paths: DataFrame | None = None, rejects: DataFrame | None = None
+    ) -> int:
+        """Append one load to a Bronze fact table; returns the load id used.
+
+        `paths` (``file_path``) lists the files that the load took, those without an accepted
+        line included; by default they are the source files of the rows.  `rejects` are the lines
+        that did not load.
+        """
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
+        load_id = self.next_load(feed)
+        self._write_load(feed, self.own_bronze(feed), load_id, rows, paths, rejects)
         return load_id
 
-    def replace_bronze(self, feed: Feed | str, rows: DataFrame) -> DataFrame:
+    def replace_bronze(self, feed: Feed | str, rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
         """Make `rows` the whole Bronze table (snapshot swap or backfill), as a new version."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         path = f"{self.table_dir('bronze', feed.name)}/{new_version_name()}"
-        cols = [f.name for f in feed.bronze_schema().fields]
-        rows.select(*cols).write.parquet(f"{path}/load_id=1")
+        self._write_load(feed, path, 1, rows, paths)
         self.storage.touch(f"{path}/_SUCCESS")
         return self.bronze(feed)
 
+    def loaded_paths(self, feed: Feed | str) -> DataFrame:
+        """Paths of the files that complete loads of a fact feed took (its load history)."""
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
+        own = self.current_version("bronze", feed.name)
+        if own is None:
+            return self.bronze(feed).select(F.col("_source_file").alias("file_path")).distinct()
+        loads = self.storage.marked(own, "load_id=*")
+        if not loads:
+            return self.spark.createDataFrame([], "file_path string")
+        history = self._history_dir(feed, own)
+        return self.spark.read.schema("file_path string").parquet(*[f"{history}/{load}" for load in loads])
+
+    def rejected_lines(self, feed: Feed | str) -> DataFrame:
+        """Lines that complete loads of the current generation set aside."""
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
+        own = self.current_version("bronze", feed.name)
+        folder = self._rejects_dir(feed, own) if own else ""
+        loads = set(self.storage.marked(own, "load_id=*")) & set(self.storage.children(folder)) if own else set()
+        if not loads:
+            return self.spark.createDataFrame([], REJECTS_SCHEMA)
+        return self.spark.read.schema(REJECTS_SCHEMA).parquet(*[f"{folder}/{load}" for load in sorted(loads)])
+
     # ------------------------------------------------------ landing and logs
     def own_landing_files(self) -> str:
         """The lake's append-only listing folder, adopting the input listing on first use."""
@@ -239,6 +292,10 @@ class Lake:
     def landing_lines(self) -> DataFrame:
         return self._input_or_own("landing", "lines", "landing_lines", LANDING_LINES_SCHEMA)
 
+    def archive_lines(self) -> DataFrame:
+        """Lines of files that have left the landing area."""
+        return self._input_or_own("landing", "archive", "archive_lines", LANDING_LINES_SCHEMA)
+
     def task_history(self) -> DataFrame:
         path = self.input_path("task_history")
         if path is None:
@@ -252,7 +309,7 @@ class Lake:
         path = self.input_path(input_name)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return spread(self.spark.read.schema(schema).parquet(path), self.storage.size(path))
+        return self.spark.read.schema(schema).parquet(path)
 
     def run_log(self) -> DataFrame:
         own = self.table_dir("log", "run_log")

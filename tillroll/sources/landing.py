@@ -11,11 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.delimited import split_fields, typed_columns
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.schemas import FEEDS, FEEDS_BY_LABEL, Feed
 
 
@@ -81,9 +80,16 @@ def accepted_rows(parsed: DataFrame, feed: Feed, loaded_at: dt.datetime) -> Data
     )
 
 
+def rejected_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Lines that cannot load, with the first failing column and its text."""
+    return parsed.where(F.col("bad_column").isNotNull()).select(
+        "file_path", "line_no", F.lit(feed.file_label).alias("feed"), "bad_column", "bad_value", "line"
+    )
+
+
 def lines_of(lines: DataFrame, paths: DataFrame) -> DataFrame:
-    """Lines of the listed paths; the path list is small and joins by broadcast when bounded."""
-    return lines.join(broadcast_if_small(paths.select("file_path").distinct()), "file_path", "left_semi")
+    """Lines of the listed paths; each line counts once however often its path is listed."""
+    return lines.join(paths.select("file_path"), "file_path", "left_semi")
 
 
 def reject_report(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -92,18 +98,38 @@ def reject_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     frames = []
     for feed in FEEDS.values():
         paths = listed.where(F.col("feed") == feed.file_label)
-        parsed = parse_lines(lines_of(lines, paths), feed)
-        frames.append(
-            parsed.where(F.col("bad_column").isNotNull()).select(
-                "file_path", "line_no", F.lit(feed.file_label).alias("feed"), "bad_column", "bad_value", "line"
-            )
-        )
+        frames.append(rejected_rows(parse_lines(lines_of(lines, paths), feed), feed))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
+def with_archive(landed: DataFrame, archive: DataFrame) -> DataFrame:
+    """Landed lines, and archived lines of the files of which none is landed."""
+    return landed.unionByName(archive.join(landed.select("file_path"), "file_path", "left_anti"))
+
+
+def reject_trend(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rejected lines and their share per feed, file date and failing column.
+
+    A file's feed and date are those of its earliest arrival.  Lines are counted per file before
+    they meet the listing, so one very large file is reduced where it is read.
+    """
+    first = F.min(F.struct(F.col("arrived_at").isNull().alias("undated"), "arrived_at", "feed", "file_date"))
+    listed = files.groupBy("file_path").agg(first.alias("first")).select("file_path", "first.feed", "first.file_date")
+    counts = None
+    for feed in FEEDS.values():
+        paths = listed.where(F.col("feed") == feed.file_label)
+        per_file = parse_lines(lines_of(lines, paths), feed).groupBy("file_path", "bad_column").count().join(paths, "file_path")
+        counts = per_file if counts is None else counts.unionByName(per_file)
+    per_column = counts.groupBy("feed", "file_date", "bad_column").agg(F.sum("count").alias("rejected_lines"))
+    whole = per_column.withColumn("data_lines", F.sum("rejected_lines").over(Window.partitionBy("feed", "file_date")))
+    return whole.where(F.col("bad_column").isNotNull()).withColumn(
+        "reject_pct", F.lit(100.0) * F.col("rejected_lines") / F.col("data_lines")
+    )
+
+
 def _relative(path_col, root: str):
     """Path relative to the landing root, percent-decoding Spark's file URIs."""
     bare = root.split(":", 1)[-1] if "://" in root or root.startswith("file:") else root

@@ -200,6 +200,15 @@ def padded_store_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.padded_store_collisions(s["store"], s["transactions"])
 
 
+def store_id_width_collisions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shops and sales lines that share a padded id, for ids of three and of four characters."""
+    from tillroll.plans import checks
+
+    lake = open_lake(spark, tables_dir)
+    store, sold = (clean_plan.clean(lake.bronze(f), f, utc_now()) for f in ("store", "transactions"))
+    return checks.store_id_width_collisions(store, sold)
+
+
 def late_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per Bronze fact file, rows older than the file's own business day."""
     from tillroll.plans import checks
@@ -452,6 +461,14 @@ def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.reject_report(lake.landing_files(), lake.landing_lines())
 
 
+def reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per feed, file date and failing column, archived files included."""
+    from tillroll.sources import landing
+
+    lake = open_lake(spark, tables_dir)
+    return landing.reject_trend(lake.landing_files(), landing.with_archive(lake.landing_lines(), lake.archive_lines()))
+
+
 def file_arrival_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and file date, landed files and a status."""
     from tillroll.plans import bronze
@@ -689,6 +706,23 @@ def return_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame
     return merchandising.return_rate_by_department(s["transactions"], s["product"])
 
 
+def stock_movement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock changes that receipts and sales since the previous count don't explain."""
+    from tillroll.plans import merchandising
+
+    lake = open_lake(spark, tables_dir)
+    stock, sold = (clean_plan.clean(lake.bronze(f), f, utc_now()) for f in ("inventory", "transactions"))
+    return merchandising.stock_movement_check(stock, sold)
+
+
+def shop_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shop's daily revenue for the next four weeks, with the last four as a check."""
+    from tillroll.plans import merchandising
+
+    sold = clean_plan.clean(open_lake(spark, tables_dir).bronze("transactions"), "transactions", utc_now())
+    return merchandising.shop_revenue_forecast(sold)
+
+
 def stream_inventory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inventory health mart kept current by the inventory change stream."""
     from tillroll.streaming.inventory import stream_inventory_health as run
