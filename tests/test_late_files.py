@@ -42,3 +42,29 @@ def test_field_of_a_million_characters_is_split(spark):
 def test_very_large_amounts_are_summed(spark):
     rows = spark.createDataFrame([(1e12,), (1e15,), (None,)], "amount double")
     assert rows.select(money_sum(F.col("amount"))).first()[0] == 1e12 + 1e15
+
+
+def test_load_stamped_before_the_newest_one_is_merged_and_keeps_newer_rows(spark):
+    from builders import CLOCK, LOAD_1, LOAD_2, LOAD_3, bronze, txn
+
+    lake = make_lake(spark, bronze_rows={"transactions": [txn(tid="A", qty=1, load=LOAD_1)]})
+    assert refresh.merge_pending(lake, "transactions", CLOCK) == 1
+    lake.append_bronze("transactions", bronze(spark, "transactions", [txn(tid="A", qty=3, load=LOAD_3)]))
+    assert refresh.merge_pending(lake, "transactions", CLOCK) == 1
+    late = [txn(tid="A", qty=2, load=LOAD_2), txn(tid="B", qty=5, load=LOAD_2)]
+    lake.append_bronze("transactions", bronze(spark, "transactions", late))
+    assert refresh.merge_pending(lake, "transactions", CLOCK) == 2
+    assert {r.transaction_id: r.quantity_sold for r in clean_plan.silver(lake, "transactions").collect()} == {"A": 3, "B": 5}
+    assert refresh.merge_pending(lake, "transactions", CLOCK) == 0
+
+
+def test_refresh_reads_only_the_folders_of_new_loads(spark):
+    from builders import CLOCK, LOAD_1, LOAD_2, bronze, txn
+    from tillroll.plans.merge_marks import pending_rows
+    from tillroll.schemas import TRANSACTIONS
+
+    lake = make_lake(spark, bronze_rows={"transactions": [txn(tid="A", load=LOAD_1)]})
+    refresh.merge_pending(lake, "transactions", CLOCK)
+    lake.append_bronze("transactions", bronze(spark, "transactions", [txn(tid="B", load=LOAD_2)]))
+    files = pending_rows(lake, TRANSACTIONS).inputFiles()
+    assert files and all("/load_id=1/" in name for name in files)

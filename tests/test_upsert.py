@@ -100,3 +100,28 @@ def test_null_date_partition_is_emptied_when_its_line_moves(spark):
     merge_after(lake, "transactions", LOAD_1, CLOCK)
     got = sorted((r.transaction_id, str(r.transaction_date), r.quantity_sold) for r in clean_plan.silver(lake, "transactions").collect())
     assert got == [("A", "2026-05-02", 4), ("B", "2026-05-01", 1)]
+
+
+def test_merge_stopped_while_replacing_partitions_is_completed(spark, monkeypatch):
+    import shutil
+
+    import pytest
+
+    from tillroll.operators import upsert as merging
+
+    rows = [txn(tid="OLD", qty=1, day=D1, load=LOAD_1), txn(tid="MOVED", qty=1, day=D2, load=LOAD_1),
+            txn(tid="NEW", qty=2, day=D1, load=LOAD_2), txn(tid="MOVED", qty=3, day=D1, load=LOAD_2)]
+    lake = make_lake(spark, bronze_rows={"transactions": rows})
+
+    def stopped(spark, table_path, *rest):
+        # The old partition is gone and the new one is not there yet.
+        shutil.rmtree(f"{_local(table_path)}/transaction_date={D1}")
+        raise RuntimeError("simulated stop")  # made up for the test
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merging, "_replace_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            merge_after(lake, "transactions", LOAD_1, CLOCK)
+    merge_after(lake, "transactions", LOAD_1, CLOCK)
+    got = sorted((r.transaction_id, r.quantity_sold) for r in clean_plan.silver(lake, "transactions").collect())
+    assert got == [("MOVED", 3), ("NEW", 2), ("OLD", 1)]

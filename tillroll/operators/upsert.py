@@ -11,21 +11,29 @@ the partitions that hold matched or new rows are read and rewritten:
   static partition overwrite.
 
 Untouched partitions keep their files.  The new content of the touched partitions is
-staged before it replaces them, because Spark cannot overwrite files it is reading.
+staged whole before it replaces them.  A merge stopped while it replaces partitions may
+leave some of them missing; the next merge first completes it from the staged rows.
 Replaying a batch converges: rows with a NULL key part that carry the same load time
-as a batch row are replaced rather than duplicated.
+as a batch row are replaced rather than duplicated.  A batch row older than the target's
+row (by load time, then source file) does not replace it, so loads may be merged in any order.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import timestamp_literal
 from tillroll.sources.lake import Storage
 
+#: What decides between two rows of one key.
+ORDER = ("_loaded_at", "_source_file")
+
+
 @dataclass
 class UpsertResult:
     merged: int
@@ -66,6 +74,36 @@ def _empty_partitions(spark: SparkSession, table_path: str, schema, partition_co
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _replace_partitions(spark: SparkSession, table_path: str, schema, partition_col: str, staged: str, emptied: list) -> None:
+    """Put the staged rows in place of the partitions that they belong to, and empty others."""
+    # Rebalancing keeps a date's rows together in few files and splits a date that is too large for one task.
+    (
+        spark.read.schema(schema).parquet(staged).hint("rebalance", F.col(partition_col))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_path)
+    )
+    if emptied:
+        _empty_partitions(spark, table_path, schema, partition_col, emptied)
+
+
+def _journal(table_path: str, staging_dir: str) -> str:
+    return f"{staging_dir}/replacing-{table_path.rstrip('/').rsplit('/', 1)[1]}.txt"
+
+
+def complete_stopped_merge(spark: SparkSession, table_path: str, schema, partition_col: str, staging_dir: str) -> bool:
+    """Complete a merge that stopped while it replaced partitions; False if there was none."""
+    storage, journal = Storage(spark), _journal(table_path, staging_dir)
+    noted = (storage.read_text(journal) or "").split("\n")
+    if noted[-1] != "complete":
+        return False
+    dates = [None if d == "NULL" else dt.date.fromisoformat(d) for d in noted[1:-1]]
+    _replace_partitions(spark, table_path, schema, partition_col, noted[0], dates)
+    storage.touch(journal)
+    return True
+
+
 def upsert(
     spark: SparkSession,
     table_path: str,
@@ -85,6 +123,7 @@ def upsert(
     """
     keys = list(keys)
     columns = schema.fieldNames()
+    complete_stopped_merge(spark, table_path, schema, partition_col, staging_dir)
     batch_path = f"{staging_dir}/batch-{uuid.uuid4().hex}"
     batch.select(*columns).write.parquet(batch_path)
     staged_batch = spark.read.schema(schema).parquet(batch_path)
@@ -94,6 +133,13 @@ def upsert(
         return UpsertResult(0, [], [])
 
     target = spark.read.schema(schema).parquet(table_path).select(*columns)
+    # Only target rows loaded since the batch's oldest can be newer than a batch row; usually there are none.
+    oldest = staged_batch.agg(F.min("_loaded_at").alias("m")).first()["m"]
+    newer = target if oldest is None else target.where(F.col("_loaded_at") >= timestamp_literal(oldest))
+    newer = newer.select(*[F.col(c).alias(f"__t_{c}") for c in (*keys, *ORDER)])
+    same_key = [F.col(k) == F.col(f"__t_{k}") for k in keys]
+    is_newer = F.struct(*[F.col(f"__t_{c}") for c in ORDER]) > F.struct(*[F.col(c) for c in ORDER])
+    staged_batch = staged_batch.join(newer, [*same_key, is_newer], "left_anti")
     batch_dates = {r[0] for r in staged_batch.select(partition_col).distinct().collect()}
 
     # Target rows replaced by the batch: equal full key, or (NULL key part) same key
@@ -128,18 +174,12 @@ def upsert(
     survivors = existing.join(b, match, "left_anti")
     result = survivors.unionByName(staged_batch)
 
-    # Range split by date then key: each task writes few date folders, a hot date spans
-    # several tasks, and adaptive execution sizes the tasks from the data (no fixed
-    # count, so a one-day batch does not become thousands of small files).  Spark
-    # replaces exactly the partitions present in the result.
-    (
-        result.repartitionByRange(partition_col, *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_path)
-    )
-    if emptied:
-        _empty_partitions(spark, table_path, schema, partition_col, emptied)
-    Storage(spark).delete_own(batch_path)
+    rows_path = f"{staging_dir}/merged-{uuid.uuid4().hex}"
+    result.write.parquet(rows_path)
+    storage, journal = Storage(spark), _journal(table_path, staging_dir)
+    storage.touch(journal, "\n".join([rows_path, *["NULL" if d is None else d.isoformat() for d in emptied], "complete"]))
+    _replace_partitions(spark, table_path, schema, partition_col, rows_path, emptied)
+    storage.touch(journal)
+    storage.delete_own(rows_path)
+    storage.delete_own(batch_path)
     return UpsertResult(merged, [d for d in touched_list if d not in emptied], emptied)

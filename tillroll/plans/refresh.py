@@ -1,9 +1,9 @@
 """Silver and Gold refresh jobs and the scheduled daily and recovery runs.
 
-The incremental refresh merges the Bronze fact rows loaded after a cutoff into Silver
-(each fact feed keeps its merged high-water mark in the lake's state folder), rebuilds
+The incremental refresh merges the Bronze loads that Silver does not hold yet (each fact
+feed keeps a mark of its merged loads in the lake's state folder), rebuilds
 both dimensions and then all three marts.  The full rebuild recomputes everything
-from Bronze and moves both high-water marks to the newest load, which resets the
+from Bronze and moves both marks to the newest load, which resets the
 change feeds so the next refresh merges only later loads.
 """
 
@@ -20,28 +20,15 @@ from tillroll.plans import bronze as bronze_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import marts
 from tillroll.plans import runlog
+from tillroll.plans.merge_marks import merged_mark, newest_mark, pending_rows, set_merged_mark
 from tillroll.schemas import FEEDS, GOLD_TABLES, INVENTORY, TRANSACTIONS, Feed
 
 REFRESH_SCHEMA = "layer string, table_name string, rows bigint, merged bigint"
 FEED_NAMES = ("transactions", "inventory", "product", "store")
 
 
-# ------------------------------------------------------------- feed marks
-def _mark_path(lake, feed: Feed) -> str:
-    return f"{lake.state_dir('merged')}/{feed.name}.txt"
-
-
-def merged_mark(lake, feed: Feed) -> dt.datetime | None:
-    """Latest Bronze load time already merged into Silver, if recorded."""
-    text = lake.storage.read_text(_mark_path(lake, feed))
-    return dt.datetime.fromisoformat(text.strip()) if text and text.strip() else None
-
-
-def set_merged_mark(lake, feed: Feed, mark: dt.datetime | None) -> None:
-    lake.storage.touch(_mark_path(lake, feed), mark.isoformat() if mark else "")
-
-
 def latest_load(lake, feed: Feed) -> dt.datetime | None:
+    """The newest load time in Bronze."""
     return lake.bronze(feed).agg(F.max("_loaded_at").alias("m")).first()["m"]
 
 
@@ -56,6 +43,15 @@ def bootstrap_silver(lake, feed: Feed, cutoff: dt.datetime | None, clock: dt.dat
     clean_plan.write_silver(lake, feed, clean_plan.clean(rows, feed, clock))
 
 
+def _merge(lake, feed: Feed, rows: DataFrame, clock: dt.datetime, prune: bool = True, per_load_null_keys: bool = False) -> int:
+    batch = clean_plan.clean(rows, feed, clock, per_load_null_keys=per_load_null_keys)
+    return upsert(
+        lake.spark, lake.current_version("silver", feed.name), feed.silver_schema(), batch, feed.key,
+        feed.date_column, date_in_key=feed.date_column in feed.key,
+        staging_dir=lake.state_dir("staging"), prune=prune,
+    ).merged
+
+
 def merge_after(
     lake, feed: Feed | str, cutoff: dt.datetime | None, clock: dt.datetime,
     prune: bool = True, per_load_null_keys: bool = False,
@@ -68,20 +64,24 @@ def merge_after(
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     if not lake.has_table("silver", feed.name):
         bootstrap_silver(lake, feed, cutoff, clock)
-    bronze = lake.bronze(feed)
-    batch_rows = bronze if cutoff is None else bronze.where(F.col("_loaded_at") > timestamp_literal(cutoff))
-    batch = clean_plan.clean(batch_rows, feed, clock, per_load_null_keys=per_load_null_keys)
-    result = upsert(
-        lake.spark, lake.current_version("silver", feed.name), feed.silver_schema(), batch, feed.key,
-        feed.date_column, date_in_key=feed.date_column in feed.key,
-        staging_dir=lake.state_dir("staging"), prune=prune,
-    )
-    if result.merged:
-        newest = batch_rows.agg(F.max("_loaded_at").alias("m")).first()["m"]
+    newest, rows = newest_mark(lake, feed), lake.bronze(feed)
+    if cutoff is not None:
+        rows = rows.where(F.col("_loaded_at") > timestamp_literal(cutoff))
+    merged = _merge(lake, feed, rows, clock, prune, per_load_null_keys)
+    if merged or merged_mark(lake, feed) is None:
         set_merged_mark(lake, feed, newest)
-    elif cutoff is not None and merged_mark(lake, feed) is None:
-        set_merged_mark(lake, feed, cutoff)
-    return result.merged
+    return merged
+
+
+def merge_pending(lake, feed: Feed | str, clock: dt.datetime) -> int:
+    """Merge the loads that Silver does not hold yet; returns the merged batch size."""
+    feed = FEEDS[feed] if isinstance(feed, str) else feed
+    if not lake.has_table("silver", feed.name):
+        bootstrap_silver(lake, feed, None, clock)
+    newest = newest_mark(lake, feed)
+    merged = _merge(lake, feed, pending_rows(lake, feed), clock)
+    set_merged_mark(lake, feed, newest)
+    return merged
 
 
 def _gold(lake) -> dict[str, DataFrame]:
@@ -98,24 +98,18 @@ def _report(lake, merged: dict, gold: dict) -> DataFrame:
     return lake.spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
-def incremental_refresh(
-    lake, cutoff: dt.datetime | None = None, clock: dt.datetime | None = None, since: dt.datetime | None = None
-) -> DataFrame:
+def incremental_refresh(lake, cutoff: dt.datetime | None = None, clock: dt.datetime | None = None) -> DataFrame:
     """Merge new fact rows, rebuild both dimensions, then rebuild all three marts.
 
-    `cutoff` defaults to each feed's recorded high-water mark.  Loads at or after `since` are
-    merged even if the mark has passed them, which changes nothing for rows merged before.  Marts are rebuilt even
-    when both merges are skipped.
+    New are the loads that each feed's mark does not cover, or, with `cutoff`, all rows loaded
+    after it.  Marts are rebuilt even when both merges are skipped.
     """
     from tillroll.session import utc_now
 
     clock = clock or utc_now()
     merged = {}
     for feed in (TRANSACTIONS, INVENTORY):
-        c = cutoff if cutoff is not None else merged_mark(lake, feed)
-        if since is not None and c is not None:
-            c = min(c, since - dt.timedelta(microseconds=1))
-        merged[feed.name] = merge_after(lake, feed, c, clock)
+        merged[feed.name] = merge_pending(lake, feed, clock) if cutoff is None else merge_after(lake, feed, cutoff, clock)
     for name in ("product", "store"):
         clean_plan.rebuild_silver(lake, name, clock)
     return _report(lake, merged, _gold(lake))
@@ -126,16 +120,12 @@ def full_rebuild(lake, clock: dt.datetime | None = None) -> DataFrame:
     from tillroll.session import utc_now
 
     clock = clock or utc_now()
-    marks = {feed.name: latest_load(lake, feed) for feed in (TRANSACTIONS, INVENTORY)}
+    marks = {feed: newest_mark(lake, feed) for feed in (TRANSACTIONS, INVENTORY)}
     for name in FEED_NAMES:
         clean_plan.rebuild_silver(lake, name, clock)
     report = _report(lake, {}, _gold(lake))
-    for feed in (TRANSACTIONS, INVENTORY):
-        set_merged_mark(lake, feed, marks[feed.name])
-    from tillroll.streaming.silver import reset_feed
-
-    for feed in (TRANSACTIONS, INVENTORY):
-        reset_feed(lake, feed)
+    for feed, mark in marks.items():
+        set_merged_mark(lake, feed, mark)
     return report
 
 
@@ -153,10 +143,9 @@ def daily_run(lake, run_time: dt.datetime | None = None, clock: dt.datetime | No
     for feed in (TRANSACTIONS, INVENTORY):
         if not lake.has_table("silver", feed.name):
             bootstrap_silver(lake, feed, just_before, clock)
-            set_merged_mark(lake, feed, just_before)
+            set_merged_mark(lake, feed, newest_mark(lake, feed, until=just_before))
     bronze_plan.daily_bronze_load(lake, run_time, "PRIMARY")
-    # A rerun with one run time may find files that landed since the first run.
-    refreshed = incremental_refresh(lake, None, clock, since=run_time)
+    refreshed = incremental_refresh(lake, None, clock)
     rows = [("bronze", f, lake.bronze(f).count()) for f in FEED_NAMES]
     rows.append(("log", "run_log", lake.run_log().count()))
     layered = lake.spark.createDataFrame(rows, "layer string, table_name string, rows bigint")

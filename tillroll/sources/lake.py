@@ -163,19 +163,24 @@ class Lake:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     # ------------------------------------------------------------------ Bronze
-    def bronze(self, feed: Feed | str) -> DataFrame:
+    def loads(self, feed: Feed | str) -> list[int]:
+        """Ids of the complete loads of a Bronze table; an input table read in place is load 0."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
-        schema = feed.bronze_schema()
         own = self.current_version("bronze", feed.name)
-        if own is not None:
-            loads = self.storage.marked(own, "load_id=*")
-            if not loads:
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(*[f"{own}/{load}" for load in loads])
-        src = self.input_path(f"bronze_{feed.name}")
-        if src is None:
+        if own is None:
+            return [0] if self.input_path(f"bronze_{feed.name}") else []
+        return sorted(int(name.split("=", 1)[1]) for name in self.storage.marked(own, "load_id=*"))
+
+    def bronze(self, feed: Feed | str, loads: list[int] | None = None) -> DataFrame:
+        """The Bronze table of a feed, or only its loads with the given ids."""
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
+        schema = feed.bronze_schema()
+        loads = self.loads(feed) if loads is None else loads
+        if not loads:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(src)
+        own = self.current_version("bronze", feed.name)
+        paths = [f"{own}/load_id={n}" for n in loads] if own else [self.input_path(f"bronze_{feed.name}")]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def own_bronze(self, feed: Feed | str) -> str:
         """The lake's own Bronze folder, adopting the input table as load 0 on first write."""
@@ -245,7 +250,9 @@ class Lake:
         """Make `rows` the whole Bronze table (snapshot swap or backfill), as a new version."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         path = f"{self.table_dir('bronze', feed.name)}/{new_version_name()}"
-        self._write_load(feed, path, 1, rows, paths)
+        # Ids go on from the replaced table, so its merge mark never covers the new rows.
+        load_id = self.next_load(feed) if self.current_version("bronze", feed.name) else 1
+        self._write_load(feed, path, load_id, rows, paths)
         self.storage.touch(f"{path}/_SUCCESS")
         return self.bronze(feed)
 
