@@ -22,8 +22,18 @@ SPELLED = (
 #: Every kind of finding, in the order in which findings with one start are listed.
 KINDS = ("assign", "access", "hex", "signed_token", "private_key")
 
+#: What the first and last line of every armoured private key end with.
+ARMOUR = "PRIVATE KEY-----"
+#: Object identifiers of encryption by password begin with one of these.
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+
 _HINTS = re.compile(r"(?i:passw|secret|token|api_?key)", re.ASCII)
-_ARMOURED = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+#: An armour's header lines and body. Line ends may be written as escapes, as in JSON, where a slash may be escaped as well.
+_ARMOURED = re.compile(
+    r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----((?:(?:[\r\n]|\\+[rn])+[A-Za-z0-9-]+:\x20[^\r\n\\]*(?=[\r\n\\]))*)"
+    r"((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+)-----END (?:[A-Z0-9]+ )*PRIVATE KEY-----"
+)
+_BREAKS = re.compile(r"\s|\\+[nrt]?")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
 _LONG = re.compile(r"\S{24,}")
@@ -46,9 +56,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             found += [(kind, *match.span()) for match in pattern.finditer(text) if len(match[group]) >= least]
     if long_words:
         found += [("signed_token", *match.span()) for match in _SIGNED.finditer(text) if is_signed_token(*match.groups())]
-        found += [("private_key", *match.span()) for match in _ENCODED.finditer(text) if is_private_key(decoded(match[0]))]
-    if "PRIVATE KEY-----" in text:
-        found += [("private_key", *match.span()) for match in _ARMOURED.finditer(text) if is_private_key(decoded("".join(match[1].split())))]
+        found += [("private_key", *match.span()) for match in _ENCODED.finditer(text) if holds_private_key(decoded(match[0]))]
+    if ARMOUR in text:
+        found += [("private_key", *match.span()) for match in _ARMOURED.finditer(text) if is_armoured_key(*match.groups())]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -73,6 +83,23 @@ def is_signed_token(header: str, payload: str, signature: str) -> bool:
     return signed and isinstance(claims, dict) and (bool(signature) or head["alg"] == "none")
 
 
+def is_armoured_key(headers: str, body: str) -> bool:
+    """Whether the lines between an armour's first and last are a private key.
+
+    Headers that name a cipher say that the body is encrypted: then it has no structure but
+    whole cipher blocks.
+    """
+    data = decoded(_BREAKS.sub("", body))
+    return is_private_key(data) or "DEK-Info:" in headers and len(data) >= 16 and len(data) % 8 == 0
+
+
+def holds_private_key(data: bytes) -> bool:
+    """Whether decoded bytes are a private key, or a text with an armoured one."""
+    if ARMOUR.encode() in data:
+        return any(is_armoured_key(*match.groups()) for match in _ARMOURED.finditer(data.decode("latin-1")))
+    return is_private_key(data)
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in a DER or OpenSSH encoding, by all its nested lengths."""
     if data.startswith(b"openssh-key-v1\0"):
@@ -82,6 +109,9 @@ def is_private_key(data: bytes) -> bool:
         return False
     parts = _elements(outer[0][1]) or []
     tags = [tag for tag, _ in parts]
+    if tags == [0x30, 0x04]:  # an encryption by password and the encrypted key
+        algorithm = _elements(parts[0][1])
+        return bool(algorithm) and algorithm[0][0] == 0x06 and algorithm[0][1].startswith(BY_PASSWORD)
     if not parts or tags[0] != 0x02 or parts[0][1] not in (b"\0", b"\1"):
         return False
     if tags[1:3] == [0x30, 0x04]:  # a version, an algorithm and the key as octets
