@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A source's shuffled documents are cut into two to this power parts, whose sizes add up in parallel.
 PART_BITS = 12
+#: Multiples of the golden ratio, less their whole part, spread evenly however many there are.
+GOLDEN = (5**0.5 - 1) / 2
+
 
+def target_shares(
+    sizes: DataFrame, weights: dict[str, float] | None = None, slots: int = 1000, power: float = 0.5, least: int = 20
+) -> DataFrame:
+    """How each row of ``sizes`` (``key``, ``source``, ``size``) takes part in a period of ``slots``.
 
-def target_units(sizes: DataFrame, weights: dict[str, float] | None = None, slots: int = 1000, power: float = 0.5) -> DataFrame:
-    """Slots of a period for each row of ``sizes`` (``key``, ``source``, ``size``): ``key`` and ``units``, one at least.
+    Returns ``key``, its exact ``share`` in slots, the ``entry`` whose slots it uses, and the
+    ``phase`` of its first block. Sources of fewer than ``least`` slots use one entry together,
+    as whole slots would be too coarse for them; their phases are spread evenly.
 
-    Units follow ``weights``. A source that they don't name, or every source without them,
+    Shares follow ``weights``. A source that they don't name, or every source without them,
     weighs its share of all sizes to ``power``: with 0.5, small sources are seen more often
-    than their size alone would have it.
+    than their size alone would have it. One that weighs nothing comes after the others.
     """
     total = sizes.agg(F.sum("size").alias("total"))
     weight = F.pow(F.col("size") / F.col("total"), power)
     if weights:
-        given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
+        given = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
         weight = F.coalesce(F.try_element_at(given, "source").cast("double"), weight)
     weighed = sizes.join(F.broadcast(total)).select("key", weight.alias("weight"))
-    sources = weighed.agg(F.collect_list(F.struct("key", "weight")).alias("all"), F.sum("weight").alias("total"))
-    share = F.col("one.weight") / F.col("total")
-    return sources.select("total", F.explode("all").alias("one")).select(
-        "one.key", F.greatest(F.lit(1), F.round(share * slots)).cast("int").alias("units")
+    sources = weighed.agg(F.sort_array(F.collect_list(F.struct("weight", "key"))).alias("all"))
+    # Added up in a fixed order, so that every run gives the same shares.
+    total = F.aggregate("all", F.lit(0.0), lambda total, one: total + one["weight"])
+    each = sources.withColumn("total", total).select("total", F.posexplode("all").alias("nth", "one"))
+    each = each.select("nth", "one.key", F.greatest(F.lit(1e-6), F.col("one.weight") / F.col("total") * slots).alias("share"))
+    own = F.col("share") >= least
+    return each.select(
+        "key", "share",
+        F.when(own, F.col("key")).otherwise("").alias("entry"),
+        F.when(own, 0.5).otherwise((F.col("nth") + 0.5) * GOLDEN % 1).alias("phase"),
     )
 
 
@@ -76,8 +92,9 @@ def mixing_order(
     Sorting by ``slot`` and ``start`` mixes the sources. A source's documents are shuffled by a
     hash and counted off in blocks of ``block_chars`` characters; a document belongs to the
     block in which it starts, so the next block after a very long one may be skipped. Block
-    after block takes the source's slots. All documents are placed: when one source has run
-    out, the others go on in their weights.
+    after block takes the slots of the source's entry, at the rate that gives the source its
+    exact share; so a slot may hold several blocks, or none. All documents are placed: when
+    one source has run out, the others go on in their weights.
 
     A null source is one of its own, and a null text has no characters. Repeated rows follow
     each other.
@@ -96,10 +113,13 @@ def mixing_order(
     within = Window.partitionBy("key", "part").orderBy("shuffled", "doc_id", "n_chars").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("n_chars").over(within), F.lit(0))
     placed = rows.join(before, ["key", "part"]).withColumn("start", start).withColumn("block", F.expr(f"start div {block_chars}"))
-    fair = period(target_units(sizes, weights, slots))
-    turn = F.get("places", (F.col("block") % F.col("units")).cast("int"))
-    slot = F.expr("block div units") * F.col("length") + turn
-    return placed.join(fair, "key").select("doc_id", "source", "n_chars", "block", slot.alias("slot"), "start")
+    shares = target_shares(sizes, weights, slots)
+    units = F.greatest(F.lit(1), F.round(F.sum(F.col("share").cast("decimal(20,9)")))).cast("int")
+    fair = period(shares.groupBy("entry").agg(units.alias("units")).withColumnRenamed("entry", "key"))
+    turn = F.floor((F.col("block") + F.col("phase")) * F.col("units") * slots / (F.col("share") * F.col("length")))
+    slot = F.expr("turn div units") * F.col("length") + F.get("places", (F.col("turn") % F.col("units")).cast("int"))
+    placed = placed.join(shares, "key").join(F.broadcast(fair.withColumnRenamed("key", "entry")), "entry").withColumn("turn", turn)
+    return placed.select("doc_id", "source", "n_chars", "block", slot.alias("slot"), "start")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 100_000) -> DataFrame:
