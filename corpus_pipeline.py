@@ -33,13 +33,13 @@ def secret_scan(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, in an order that keeps every source near its target weight."""
-    return mixed(docs)
+    """All documents, and their ``place`` in an order that keeps every source near its target weight."""
+    return mixed(docs).withColumn("place", F.monotonically_increasing_id())
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every piece of the documents in sequences of 2048 tokens."""
-    return pack_documents(docs, capacity=2048)
+    """Where every piece of the documents goes in sequences of 2048 tokens, which follow the mixed order."""
+    return pack_documents(docs, capacity=2048, place_col="place")
 
 
 STAGES = [

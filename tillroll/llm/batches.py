@@ -8,7 +8,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,3 +61,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ranked(df: DataFrame, by: list[str], order: list[str], name: str) -> DataFrame:
+    """``df``, staged, with the ``rank`` of every row in ``order`` among those that agree in ``by``, from 0.
+
+    Rows are dealt by ranges of both, so that a large group is spread over many tasks; each
+    task then needs only the number of the group's rows in the tasks before it.
+    """
+    dealt = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    dealt = staged(dealt.withColumn("rank", F.monotonically_increasing_id()), name).withColumn("task", F.shiftright("rank", 33))
+    made = dealt.groupBy(*by, "task").agg(F.count("*").alias("made"), F.min("rank").alias("first"))
+    earlier = Window.partitionBy(*by).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    shift = made.select(*by, "task", (F.coalesce(F.sum("made").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return dealt.join(F.broadcast(shift), [*by, "task"]).select(*df.columns, (F.col("rank") + F.col("shift")).alias("rank"))

@@ -7,6 +7,7 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from unicodedata import is_normalized
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_batches, map_stream, staged
+from tillroll.llm.batches import map_batches, map_stream, ranked, staged
+from tillroll.llm.mixing import GOLDEN
 
 #: Words whose token ids a Python worker remembers; beyond it the memory starts afresh.
 REMEMBERED = 1_500_000
@@ -30,12 +32,14 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def tokenized_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
+    place_col: str | None = None,
 ) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of ``capacity`` if they are more.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every piece, and
-    its place among the pieces of one length: it is the ``nth`` that ``task`` has made.
+    its place among the pieces of one length: it is the ``nth`` that ``task`` has made. With
+    ``place_col``, each piece has its document's number from there as ``place``.
     The tokenizer must split at white space, so that a word's ids don't depend on its
     neighbours; each distinct word is then encoded once.
     """
@@ -47,18 +51,20 @@ def tokenized_pieces(
             texts = [(text or b"").split() for text in batch.column(1).to_pylist()]
             encoder.learn({word for words in texts for word in words})
             ids_of = encoder.known.__getitem__
-            rows = []
-            for doc_id, words in zip(batch.column(0).to_pylist(), texts):
+            rows, places = [], batch.column(2).to_pylist() if place_col else repeat(None)
+            for doc_id, words, place in zip(batch.column(0).to_pylist(), texts, places):
                 ids = b"".join([*map(ids_of, words), end])
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     length = len(part) // 4
-                    rows.append((doc_id, piece, start // 4, length, zlib.crc32(part), task, made[length]))
+                    rows.append((doc_id, piece, start // 4, length, zlib.crc32(part), task, made[length], place))
                     made[length] += 1
-            yield dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"), zip(*rows)))
+            yield dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", "place"), zip(*rows)))
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return map_stream(texts, run, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long")
+    place = [F.col(place_col).cast("long").alias("place")] if place_col else []
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), *place)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
+    return map_stream(texts, run, schema + ", place long" * len(place))
 
 
 class WordEncoder:
@@ -199,12 +205,64 @@ def _places(bins: list[tuple[list[int], int]]) -> dict[str, np.ndarray]:
     return dict(zip(("key", "uses", "sequence", "at"), columns)) | {"offsets": np.array(offsets, dtype=np.int64)}
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_in_order(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Like ``pack``, with as many sequences, but these follow the ``place`` of the pieces.
+
+    A sequence is numbered by the place of its longest piece. The others are taken in order
+    too: of each length, the first piece goes to the first sequence that needs one. So all
+    pieces of a sequence come from about the same part of the order.
+    """
+    pieces = ranked(staged(pieces.drop("task", "nth"), "pieces"), ["length"], ["place", "piece"], "pieces-by-length")
+    made, longest = np.zeros((2, capacity + 1), dtype=np.int64)
+    for row in pieces.groupBy("length").count().collect():
+        made[row["length"]] = row["count"]
+    keys, shorter, offsets, starts = [], [], [], [0]
+    for lengths, times in best_two_fit(dict(enumerate(made.tolist())), capacity):
+        keys.append((lengths[0] << 48) + int(longest[lengths[0]]))
+        longest[lengths[0]] += times
+        shorter += lengths[1:]
+        offsets += np.cumsum(lengths[:-1]).tolist()
+        starts.append(len(shorter))
+    keys, shorter, offsets, starts = (np.array(column, dtype=np.int64) for column in (keys, shorter, offsets, starts))
+    by_key = np.argsort(keys)
+    # Where the first is chosen differs by length, or bins of rare lengths would meet at one part of the order.
+    phase = (made * (np.arange(capacity + 1) * GOLDEN % 1)).astype(np.int64)
+
+    def choose(batch: pa.RecordBatch) -> dict:
+        """The kind of bin that a piece begins, or -1: those that begin one are spread evenly over the ranks."""
+        columns = dict(zip(batch.schema.names, batch.columns))
+        length, rank = columns["length"].to_numpy(), columns["rank"].to_numpy()
+        before, after = ((k * longest[length] + phase[length]) // made[length] for k in (rank, rank + 1))
+        kind = by_key[np.searchsorted(keys, (length << 48) + before, "right", sorter=by_key) - 1]
+        return columns | {"kind": np.where(after > before, kind, -1), "rank": rank - before}
+
+    def gaps(batch: pa.RecordBatch) -> dict:
+        """The lengths and offsets of the other pieces that each sequence needs."""
+        sequence, kind = (column.to_numpy() for column in batch.columns)
+        count = starts[kind + 1] - starts[kind]
+        at = np.repeat(starts[kind] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return {"length": shorter[at], "offset": offsets[at], "sequence_id": np.repeat(sequence, count)}
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, place long, rank long, kind long"
+    chosen = staged(map_batches(pieces, choose, schema), "chosen-pieces")
+    first = ranked(chosen.where("kind >= 0").drop("rank"), [], ["place", "piece"], "sequences").withColumnRenamed("rank", "sequence_id")
+    needed = map_batches(first.select("sequence_id", "kind"), gaps, "length long, offset long, sequence_id long")
+    needed = ranked(staged(needed, "gaps"), ["length"], ["sequence_id"], "gaps-by-length")
+    others = chosen.where("kind < 0").join(needed, ["length", "rank"])
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    return first.withColumn("offset", F.lit(0).cast("long")).select(columns).unionByName(others.select(columns))
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0, place_col: str | None = None
+) -> DataFrame:
     """Tokenise ``docs`` and pack them whole; see ``tokenized_pieces`` and ``pack``.
 
     A null or empty text is one piece that holds only ``end_id``. Repeated and null ids are
     packed like any others. ``tokenizer_file`` is by default ``word_bpe_49k.json`` in the
     folder that the environment variable TOKENIZER_DIR names; every executor must have it.
+    With ``place_col``, sequences follow the documents' numbers there; see ``pack_in_order``.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(tokenized_pieces(docs, path, capacity, end_id), capacity)
+    pieces = tokenized_pieces(docs, path, capacity, end_id, place_col=place_col)
+    return pack_in_order(pieces, capacity) if place_col else pack(pieces, capacity)
