@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import main_text, mixing, packing, quality, repeats, secrets, simhash, token_counts
+from tillroll.llm import filter_audit, main_text, mixing, packing, quality, repeats, secrets, simhash, token_counts, toxicity, whitening
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,3 +61,18 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(secrets.span_list(spelled), 256).alias("base_sha256"), secrets.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{tables}/embeddings.parquet"), components=4)
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones."""
+    return toxicity.score_toxicity(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
