@@ -102,7 +102,7 @@ def test_null_date_partition_is_emptied_when_its_line_moves(spark):
     assert got == [("A", "2026-05-02", 4), ("B", "2026-05-01", 1)]
 
 
-def test_merge_stopped_while_replacing_partitions_is_completed(spark, monkeypatch):
+def test_stopped_merge_is_made_good_by_a_rebuild(spark, monkeypatch):
     import shutil
 
     import pytest
@@ -125,3 +125,25 @@ def test_merge_stopped_while_replacing_partitions_is_completed(spark, monkeypatc
     merge_after(lake, "transactions", LOAD_1, CLOCK)
     got = sorted((r.transaction_id, r.quantity_sold) for r in clean_plan.silver(lake, "transactions").collect())
     assert got == [("MOVED", 3), ("NEW", 2), ("OLD", 1)]
+
+
+def test_stock_merge_scans_only_the_dates_of_its_batch(spark, monkeypatch):
+    from tillroll.operators import upsert as merging
+
+    rows = [inv(day=D1, onhand=1, load=LOAD_1), inv(day=D2, onhand=2, load=LOAD_1), inv(day=D2, onhand=3, load=LOAD_2)]
+    lake = make_lake(spark, bronze_rows={"inventory": rows})
+    plans = []
+    replace = merging._replace_partitions
+
+    def noted(spark, table_path, result, *rest):
+        plans.append((table_path.rsplit("/", 1)[1], result._jdf.queryExecution().executedPlan().toString()))
+        replace(spark, table_path, result, *rest)
+
+    monkeypatch.setattr(merging, "_replace_partitions", noted)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    merge_after(lake, "inventory", LOAD_1, CLOCK)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    ((table, plan),) = plans
+    scans = [line for line in plan.splitlines() if "FileScan" in line and table in line]
+    filters = [line.split("PartitionFilters: [")[1].split("]")[0] for line in scans]
+    assert filters and all("2026-05-02" in text for text in filters), filters

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.schemas import Flag
 
 # Shape of the feeds' timestamp text: YYYY-MM-DD-HH.MI.SS.ffffff (six fraction digits).
-DB2_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}-\d{2}\.\d{2}\.\d{2}\.\d{6}$"
+DB2_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}-\d{2}\.\d{2}\.\d{2}\.\d{6}\z"
 # Shifted store rows are recognised by this same shape, whether or not the time is valid.
 TIMESTAMP_TEXT_SHAPE = DB2_TIMESTAMP_SHAPE
 
@@ -20,7 +20,7 @@ def db2_timestamp(col: Column | str) -> Column:
     no session time zone is applied and impossible dates or times become NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    iso = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})-(\d{2})\.(\d{2})\.(\d{2})\.(\d{6})$", "$1 $2:$3:$4.$5")
+    iso = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})-(\d{2})\.(\d{2})\.(\d{2})\.(\d{6})\z", "$1 $2:$3:$4.$5")
     return F.when(c.rlike(DB2_TIMESTAMP_SHAPE), iso.try_cast("timestamp_ntz"))
 
 

@@ -20,8 +20,8 @@ from tillroll.schemas import BIGINT, DATE, DOUBLE, Feed
 FIELD_PATTERN = r'\|("[^"]*+(?:""[^"]*+)*+"(?=\||$)|[^|]*+)'
 QUOTED_FIELD = r'^"[^"]*+(?:""[^"]*+)*+"$'
 # Text accepted as a number: optional sign, digits with an optional fraction.
-INTEGER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 NULL_TOKENS = ("", "NULL", "null")
 DATE_FORMAT = "yyyy-MM-dd"
 

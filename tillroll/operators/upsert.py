@@ -10,9 +10,9 @@ the partitions that hold matched or new rows are read and rewritten:
 * a partition that loses its last row (the NULL-date one included) is emptied with a
   static partition overwrite.
 
-Untouched partitions keep their files.  The new content of the touched partitions is
-staged whole before it replaces them.  A merge stopped while it replaces partitions may
-leave some of them missing; the next merge first completes it from the staged rows.
+Untouched partitions keep their files, and where the date is part of the key no other
+partition is read either.  Spark puts the new partitions in place once all of them are written; a merge
+stopped during that last step may leave some missing, so the caller is told before it begins.
 Replaying a batch converges: rows with a NULL key part that carry the same load time
 as a batch row are replaced rather than duplicated.  A batch row older than the target's
 row (by load time, then source file) does not replace it, so loads may be merged in any order.
@@ -20,8 +20,8 @@ row (by load time, then source file) does not replace it, so loads may be merged
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,10 @@ def _any_null(keys) -> F.Column:
     return cond
 
 
+def _dates(rows: DataFrame, partition_col: str) -> list:
+    return [r[0] for r in rows.select(partition_col).distinct().collect()]
+
+
 def _partition_filter(col: str, values: list) -> F.Column:
     real = [v for v in values if v is not None]
     cond = F.col(col).isin(*[F.lit(v.isoformat()).cast("date") for v in real]) if real else F.lit(False)
@@ -74,34 +78,18 @@ def _empty_partitions(spark: SparkSession, table_path: str, schema, partition_co
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _replace_partitions(spark: SparkSession, table_path: str, schema, partition_col: str, staged: str, emptied: list) -> None:
-    """Put the staged rows in place of the partitions that they belong to, and empty others."""
+def _replace_partitions(spark: SparkSession, table_path: str, rows: DataFrame, partition_col: str, emptied: list) -> None:
+    """Put `rows` in place of the partitions that they belong to, and empty others."""
     # Rebalancing keeps a date's rows together in few files and splits a date that is too large for one task.
     (
-        spark.read.schema(schema).parquet(staged).hint("rebalance", F.col(partition_col))
+        rows.hint("rebalance", F.col(partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_path)
     )
     if emptied:
-        _empty_partitions(spark, table_path, schema, partition_col, emptied)
-
-
-def _journal(table_path: str, staging_dir: str) -> str:
-    return f"{staging_dir}/replacing-{table_path.rstrip('/').rsplit('/', 1)[1]}.txt"
-
-
-def complete_stopped_merge(spark: SparkSession, table_path: str, schema, partition_col: str, staging_dir: str) -> bool:
-    """Complete a merge that stopped while it replaced partitions; False if there was none."""
-    storage, journal = Storage(spark), _journal(table_path, staging_dir)
-    noted = (storage.read_text(journal) or "").split("\n")
-    if noted[-1] != "complete":
-        return False
-    dates = [None if d == "NULL" else dt.date.fromisoformat(d) for d in noted[1:-1]]
-    _replace_partitions(spark, table_path, schema, partition_col, noted[0], dates)
-    storage.touch(journal)
-    return True
+        _empty_partitions(spark, table_path, rows.schema, partition_col, emptied)
 
 
 def upsert(
@@ -114,16 +102,17 @@ def upsert(
     date_in_key: bool,
     staging_dir: str,
     prune: bool = True,
+    before_replacing: Callable[[], None] = lambda: None,
 ) -> UpsertResult:
     """Merge a cleaned, key-unique `batch` into the partitioned table at `table_path`.
 
     `schema` is the table schema (column order of the result).  With `prune` off the
     whole target is read and rewritten, which gives the same rows at a cost that grows
-    with the table instead of the batch.
+    with the table instead of the batch.  `before_replacing` is called when the first
+    partition is about to be replaced.
     """
     keys = list(keys)
     columns = schema.fieldNames()
-    complete_stopped_merge(spark, table_path, schema, partition_col, staging_dir)
     batch_path = f"{staging_dir}/batch-{uuid.uuid4().hex}"
     batch.select(*columns).write.parquet(batch_path)
     staged_batch = spark.read.schema(schema).parquet(batch_path)
@@ -133,6 +122,8 @@ def upsert(
         return UpsertResult(0, [], [])
 
     target = spark.read.schema(schema).parquet(table_path).select(*columns)
+    if date_in_key and prune:  # Only rows of the batch's own dates can have its keys.
+        target = target.where(_partition_filter(partition_col, _dates(staged_batch, partition_col)))
     # Only target rows loaded since the batch's oldest can be newer than a batch row; usually there are none.
     oldest = staged_batch.agg(F.min("_loaded_at").alias("m")).first()["m"]
     newer = target if oldest is None else target.where(F.col("_loaded_at") >= timestamp_literal(oldest))
@@ -140,7 +131,7 @@ def upsert(
     same_key = [F.col(k) == F.col(f"__t_{k}") for k in keys]
     is_newer = F.struct(*[F.col(f"__t_{c}") for c in ORDER]) > F.struct(*[F.col(c) for c in ORDER])
     staged_batch = staged_batch.join(newer, [*same_key, is_newer], "left_anti")
-    batch_dates = {r[0] for r in staged_batch.select(partition_col).distinct().collect()}
+    batch_dates = set(_dates(staged_batch, partition_col))
 
     # Target rows replaced by the batch: equal full key, or (NULL key part) same key
     # null-safely and the same load, so that a replayed batch does not duplicate them.
@@ -174,12 +165,7 @@ def upsert(
     survivors = existing.join(b, match, "left_anti")
     result = survivors.unionByName(staged_batch)
 
-    rows_path = f"{staging_dir}/merged-{uuid.uuid4().hex}"
-    result.write.parquet(rows_path)
-    storage, journal = Storage(spark), _journal(table_path, staging_dir)
-    storage.touch(journal, "\n".join([rows_path, *["NULL" if d is None else d.isoformat() for d in emptied], "complete"]))
-    _replace_partitions(spark, table_path, schema, partition_col, rows_path, emptied)
-    storage.touch(journal)
-    storage.delete_own(rows_path)
-    storage.delete_own(batch_path)
+    before_replacing()
+    _replace_partitions(spark, table_path, result, partition_col, emptied)
+    Storage(spark).delete_own(batch_path)
     return UpsertResult(merged, [d for d in touched_list if d not in emptied], emptied)

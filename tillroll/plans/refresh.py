@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import timestamp_literal
-from tillroll.operators.upsert import upsert
+from tillroll.operators.upsert import UpsertResult, upsert
 from tillroll.plans import bronze as bronze_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import marts
@@ -43,13 +43,26 @@ def bootstrap_silver(lake, feed: Feed, cutoff: dt.datetime | None, clock: dt.dat
     clean_plan.write_silver(lake, feed, clean_plan.clean(rows, feed, clock))
 
 
-def _merge(lake, feed: Feed, rows: DataFrame, clock: dt.datetime, prune: bool = True, per_load_null_keys: bool = False) -> int:
+def merge_rows(
+    lake, feed: Feed, rows: DataFrame, clock: dt.datetime, prune: bool = True, per_load_null_keys: bool = False
+) -> UpsertResult:
+    """Merge Bronze rows into Silver.
+
+    If an earlier merge stopped while it replaced partitions, some of them may be missing; the
+    Silver table is then first rebuilt from all of Bronze.
+    """
+    unfinished = f"{lake.state_dir('merged')}/{feed.name}-unfinished.txt"
+    if lake.storage.read_text(unfinished):
+        clean_plan.write_silver(lake, feed, clean_plan.clean(lake.bronze(feed), feed, clock, per_load_null_keys=True))
     batch = clean_plan.clean(rows, feed, clock, per_load_null_keys=per_load_null_keys)
-    return upsert(
+    result = upsert(
         lake.spark, lake.current_version("silver", feed.name), feed.silver_schema(), batch, feed.key,
         feed.date_column, date_in_key=feed.date_column in feed.key,
         staging_dir=lake.state_dir("staging"), prune=prune,
-    ).merged
+        before_replacing=lambda: lake.storage.touch(unfinished, "replacing partitions"),
+    )
+    lake.storage.touch(unfinished)
+    return result
 
 
 def merge_after(
@@ -67,7 +80,7 @@ def merge_after(
     newest, rows = newest_mark(lake, feed), lake.bronze(feed)
     if cutoff is not None:
         rows = rows.where(F.col("_loaded_at") > timestamp_literal(cutoff))
-    merged = _merge(lake, feed, rows, clock, prune, per_load_null_keys)
+    merged = merge_rows(lake, feed, rows, clock, prune, per_load_null_keys).merged
     if merged or merged_mark(lake, feed) is None:
         set_merged_mark(lake, feed, newest)
     return merged
@@ -79,7 +92,7 @@ def merge_pending(lake, feed: Feed | str, clock: dt.datetime) -> int:
     if not lake.has_table("silver", feed.name):
         bootstrap_silver(lake, feed, None, clock)
     newest = newest_mark(lake, feed)
-    merged = _merge(lake, feed, pending_rows(lake, feed), clock)
+    merged = merge_rows(lake, feed, pending_rows(lake, feed), clock).merged
     set_merged_mark(lake, feed, newest)
     return merged
 

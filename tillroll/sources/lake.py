@@ -163,13 +163,18 @@ class Lake:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     # ------------------------------------------------------------------ Bronze
+    def over_input(self, own: str) -> bool:
+        """Whether the Bronze generation `own` goes on from the input table, which stays in place as load 0."""
+        return self.storage.exists(f"{own}/_over_input")
+
     def loads(self, feed: Feed | str) -> list[int]:
         """Ids of the complete loads of a Bronze table; an input table read in place is load 0."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         own = self.current_version("bronze", feed.name)
         if own is None:
             return [0] if self.input_path(f"bronze_{feed.name}") else []
-        return sorted(int(name.split("=", 1)[1]) for name in self.storage.marked(own, "load_id=*"))
+        added = sorted(int(name.split("=", 1)[1]) for name in self.storage.marked(own, "load_id=*"))
+        return [0, *added] if self.over_input(own) else added
 
     def bronze(self, feed: Feed | str, loads: list[int] | None = None) -> DataFrame:
         """The Bronze table of a feed, or only its loads with the given ids."""
@@ -179,20 +184,22 @@ class Lake:
         if not loads:
             return self.spark.createDataFrame([], schema)
         own = self.current_version("bronze", feed.name)
-        paths = [f"{own}/load_id={n}" for n in loads] if own else [self.input_path(f"bronze_{feed.name}")]
+        in_place = own is None or self.over_input(own)
+        paths = [self.input_path(f"bronze_{feed.name}") if in_place and n == 0 else f"{own}/load_id={n}" for n in loads]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def own_bronze(self, feed: Feed | str) -> str:
-        """The lake's own Bronze folder, adopting the input table as load 0 on first write."""
+        """The lake's own Bronze folder.  The first write starts it over the input table, which is not copied."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         own = self.current_version("bronze", feed.name)
         if own is not None:
             return own
         path = f"{self.table_dir('bronze', feed.name)}/{new_version_name()}"
-        src = self.input_path(f"bronze_{feed.name}")
-        if src is not None:
-            rows = self.spark.read.schema(feed.bronze_schema()).parquet(src)
-            self._write_load(feed, path, 0, rows)
+        if self.input_path(f"bronze_{feed.name}") is not None:
+            if feed.fact:
+                taken = self.bronze(feed).select(F.col("_source_file").alias("file_path")).distinct()
+                taken.write.parquet(f"{self._history_dir(feed, path)}/load_id=0")
+            self.storage.touch(f"{path}/_over_input")
         self.storage.touch(f"{path}/_SUCCESS")
         return path
 
@@ -246,13 +253,15 @@ class Lake:
         self._write_load(feed, self.own_bronze(feed), load_id, rows, paths, rejects)
         return load_id
 
-    def replace_bronze(self, feed: Feed | str, rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    def replace_bronze(
+        self, feed: Feed | str, rows: DataFrame, paths: DataFrame | None = None, rejects: DataFrame | None = None
+    ) -> DataFrame:
         """Make `rows` the whole Bronze table (snapshot swap or backfill), as a new version."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         path = f"{self.table_dir('bronze', feed.name)}/{new_version_name()}"
         # Ids go on from the replaced table, so its merge mark never covers the new rows.
         load_id = self.next_load(feed) if self.current_version("bronze", feed.name) else 1
-        self._write_load(feed, path, load_id, rows, paths)
+        self._write_load(feed, path, load_id, rows, paths, rejects)
         self.storage.touch(f"{path}/_SUCCESS")
         return self.bronze(feed)
 
@@ -262,7 +271,7 @@ class Lake:
         own = self.current_version("bronze", feed.name)
         if own is None:
             return self.bronze(feed).select(F.col("_source_file").alias("file_path")).distinct()
-        loads = self.storage.marked(own, "load_id=*")
+        loads = [f"load_id={n}" for n in self.loads(feed)]
         if not loads:
             return self.spark.createDataFrame([], "file_path string")
         history = self._history_dir(feed, own)
