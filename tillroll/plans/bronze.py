@@ -31,20 +31,19 @@ def _stage(lake, df: DataFrame, purpose: str) -> DataFrame:
     return lake.spark.read.schema(df.schema).parquet(path)
 
 
-def load_new_files(lake, feed: Feed, listed: DataFrame, loaded_at: dt.datetime) -> DataFrame | None:
+def load_new_files(lake, feed: Feed, listed: DataFrame, loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame] | None:
     """Append the files among `listed` that were never loaded before as one load; None if there are none.
 
-    Rejected lines are set aside with the load.  The load history names every file taken, so one
-    without an accepted line is not read again either.
+    Returns their paths and parsed lines.  Rejected lines are set aside with the load.  The load history names every
+    file taken, so one without an accepted line is not read again either.
     """
     new = landing.feed_files(listed, feed).join(lake.loaded_paths(feed), "file_path", "left_anti")
     new = _stage(lake, new, f"new-{feed.name}")
     if new.isEmpty():
         return None
-    parsed = _stage(lake, landing.parse_lines(landing.lines_of(lake.landing_lines(), new), feed), f"parsed-{feed.name}")
-    rows = landing.accepted_rows(parsed, feed, loaded_at)
-    lake.append_bronze(feed, rows, new, landing.rejected_rows(parsed, feed))
-    return rows
+    parsed = _stage(lake, landing.parse_lines(lake.lines_of(new), feed), f"parsed-{feed.name}")
+    lake.append_bronze(feed, landing.accepted_rows(parsed, feed, loaded_at), new, landing.rejected_rows(parsed, feed))
+    return new, parsed
 
 
 def ingest_new_files(lake, feed, loaded_at: dt.datetime) -> DataFrame:
@@ -53,16 +52,23 @@ def ingest_new_files(lake, feed, loaded_at: dt.datetime) -> DataFrame:
     A run with no new files writes nothing.
     """
     feed = _feed(feed)
-    rows = load_new_files(lake, feed, lake.landing_files(), loaded_at)
-    return lake.spark.createDataFrame([], feed.bronze_schema()) if rows is None else rows
+    loaded = load_new_files(lake, feed, lake.landing_files(), loaded_at)
+    if loaded is None:
+        return lake.spark.createDataFrame([], feed.bronze_schema())
+    return landing.accepted_rows(loaded[1], feed, loaded_at)
+
+
+def snapshot_lines(lake, feed: Feed, day: dt.date) -> DataFrame:
+    """Parsed lines of the feed's file for `day` (none when it is absent), staged."""
+    path = landing.dated_file_path(feed, day)
+    lines = lake.lines_of(lake.spark.createDataFrame([(path,)], "file_path string")).where(F.col("file_path") == path)
+    return _stage(lake, landing.parse_lines(lines, feed), f"snapshot-{feed.name}")
 
 
 def snapshot_rows(lake, feed, day: dt.date, loaded_at: dt.datetime) -> DataFrame:
     """Accepted rows of the feed's file for `day`, as Bronze rows (empty when absent)."""
     feed = _feed(feed)
-    path = landing.dated_file_path(feed, day)
-    lines = lake.landing_lines().where(F.col("file_path") == F.lit(path))
-    return landing.accepted_rows(landing.parse_lines(lines, feed), feed, loaded_at)
+    return landing.accepted_rows(snapshot_lines(lake, feed, day), feed, loaded_at)
 
 
 def swap_snapshot(lake, feed, day: dt.date, loaded_at: dt.datetime) -> tuple[bool, DataFrame]:
@@ -72,19 +78,63 @@ def swap_snapshot(lake, feed, day: dt.date, loaded_at: dt.datetime) -> tuple[boo
     rejected file leaves the table as it is.  Returns (swapped, the table afterwards).
     """
     feed = _feed(feed)
-    staged = _stage(lake, snapshot_rows(lake, feed, day, loaded_at), f"snapshot-{feed.name}")
-    if staged.limit(1).count() == 0:
+    return use_snapshot(lake, feed, snapshot_lines(lake, feed, day), loaded_at)
+
+
+def use_snapshot(lake, feed: Feed, parsed: DataFrame, loaded_at: dt.datetime) -> tuple[bool, DataFrame]:
+    """Make the accepted ones of a snapshot's staged lines the whole Bronze dimension, unless there are none."""
+    rows = landing.accepted_rows(parsed, feed, loaded_at)
+    if rows.isEmpty():
         return False, lake.bronze(feed)
-    return True, lake.replace_bronze(feed, staged)
+    return True, lake.replace_bronze(feed, rows, rejects=landing.rejected_rows(parsed, feed))
+
+
+LOAD_REPORT = "file_path string, feed string, outcome string, rows_loaded bigint, rows_rejected bigint"
+
+
+def load_landing_folder(lake, run_time: dt.datetime) -> DataFrame:
+    """The day's Bronze load, reported file by file.
+
+    Fact files never loaded before are appended; the snapshots of the run date replace their
+    tables if they yield rows.  ``outcome`` is LOADED, EMPTY (no accepted line) or SKIPPED
+    (a fact file loaded before, or a snapshot of another day).  Each feed loads whole or not at all,
+    so a run that stopped halfway can be repeated: what it finished is skipped, the rest loads.
+    """
+    listed = _stage(lake, lake.landing_files(), "listing")
+    report = lake.spark.createDataFrame([], LOAD_REPORT)
+    for feed in FEEDS.values():
+        files = landing.feed_files(listed, feed)
+        if feed.fact:
+            taken, parsed = load_new_files(lake, feed, listed, run_time) or (files.limit(0), None)
+        else:
+            taken = files.where(F.col("file_path") == landing.dated_file_path(feed, run_time.date()))
+            parsed = snapshot_lines(lake, feed, run_time.date())
+            use_snapshot(lake, feed, parsed, run_time)
+        report = report.unionByName(_file_outcomes(files, taken, parsed, feed))
+    return report
+
+
+def _file_outcomes(files: DataFrame, taken: DataFrame, parsed: DataFrame | None, feed: Feed) -> DataFrame:
+    rows, rejected = F.coalesce("rows_loaded", F.lit(0)), F.coalesce("rows_rejected", F.lit(0))
+    if parsed is None:
+        counts = files.select("file_path", F.lit(0).alias("rows_loaded"), F.lit(0).alias("rows_rejected"))
+    else:
+        counts = parsed.groupBy("file_path").agg(
+            F.count_if(F.col("bad_column").isNull()).alias("rows_loaded"), F.count_if(F.col("bad_column").isNotNull()).alias("rows_rejected")
+        )
+    outcome = F.when(F.col("taken").isNull(), "SKIPPED").when(rows > 0, "LOADED").otherwise("EMPTY")
+    return files.join(taken.withColumn("taken", F.lit(True)), "file_path", "left").join(counts, "file_path", "left").select(
+        "file_path", F.lit(feed.file_label).alias("feed"), outcome.alias("outcome"),
+        rows.cast("bigint").alias("rows_loaded"), rejected.cast("bigint").alias("rows_rejected"),
+    )
 
 
 def backfill(lake, feed, loaded_at: dt.datetime) -> DataFrame:
     """Replace a Bronze fact table with every landed file of the feed, loaded once each."""
     feed = _feed(feed)
     paths = landing.feed_files(lake.landing_files(), feed)
-    parsed = landing.parse_lines(landing.lines_of(lake.landing_lines(), paths), feed)
-    rows = _stage(lake, landing.accepted_rows(parsed, feed, loaded_at), f"backfill-{feed.name}")
-    return lake.replace_bronze(feed, rows, paths)
+    parsed = _stage(lake, landing.parse_lines(lake.lines_of(paths), feed), f"backfill-{feed.name}")
+    return lake.replace_bronze(feed, landing.accepted_rows(parsed, feed, loaded_at), paths, landing.rejected_rows(parsed, feed))
 
 
 def bronze_counts(lake) -> dict[str, int]:

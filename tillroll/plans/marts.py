@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money_avg, money_sum, pad_id, passes, stock_status, total_available
-from tillroll.schemas import MART_GATES
+from tillroll.schemas import FEEDS, MART_GATES
 
 DAILY_SALES_KEYS = ("transaction_date", "store_id", "store_name", "city", "region", "country", "store_type")
 PRODUCT_SALES_KEYS = (
@@ -108,3 +108,14 @@ def write_marts(lake, transactions: DataFrame, inventory: DataFrame, store: Data
         "gold", "inventory_health", inventory_health(inventory, store, product), "inventory_date"
     )
     return out
+
+
+def mart(lake, name: str) -> DataFrame:
+    """The current version of a mart, empty ones included."""
+    silver = {feed.name: lake.spark.createDataFrame([], feed.silver_schema()) for feed in FEEDS.values()}
+    made = {
+        "daily_sales_summary": lambda: daily_sales_summary(silver["transactions"], silver["store"]),
+        "product_sales_performance": lambda: product_sales_performance(silver["transactions"], silver["product"]),
+        "inventory_health": lambda: inventory_health(silver["inventory"], silver["store"], silver["product"]),
+    }
+    return lake.read_table("gold", name, made[name]().schema)

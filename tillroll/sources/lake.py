@@ -18,17 +18,22 @@ stay on storage until an operator prunes them.
 A lake may be opened over an ``inputs`` folder of existing tables (``bronze_<feed>.parquet``,
 ``landing_files.parquet``, ``landing_lines.parquet``, ``run_log.parquet``,
 ``task_history.parquet``).  Those are read in place and never written: the first
-write to such a table starts the lake's own copy of it.
+write to a Bronze table adds loads beside it, the first write to another starts the lake's own copy.
+
+With a ``landing`` folder, landed files are listed and read there instead of from tables.
 """
 
 from __future__ import annotations
 
+import copy
+import datetime as dt
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import timestamp_literal
 from tillroll.schemas import (
     FEEDS,
     LANDING_FILES_SCHEMA,
@@ -36,6 +41,7 @@ from tillroll.schemas import (
     RUN_LOG_SCHEMA,
     Feed,
 )
+from tillroll.sources import landing
 
 
 REJECTS_SCHEMA = "file_path string, line_no bigint, feed string, bad_column string, bad_value string, line string"
@@ -111,12 +117,20 @@ def new_version_name() -> str:
 class Lake:
     """Tables of one retail lake; every job reads and writes through this object."""
 
-    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None, landing: str | None = None):
         self.spark = spark
+        self.landing = landing
+        self.arrived_by: dt.datetime | None = None
         self.root = root.rstrip("/")
         self.inputs = inputs.rstrip("/") if inputs else None
         self.storage = Storage(spark)
 
+    def as_of(self, moment: dt.datetime) -> Lake:
+        """This lake as it looked at `moment`: files that arrived later can't be seen yet."""
+        view = copy.copy(self)
+        view.arrived_by = moment
+        return view
+
     # ------------------------------------------------------------------ paths
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -300,6 +314,23 @@ class Lake:
         return own
 
     def landing_files(self) -> DataFrame:
+        """The listing of landed files, one row per arrival."""
+        files = landing.list_folder(self.spark, self.landing) if self.landing else self._listed_files()
+        return files if self.arrived_by is None else files.where(F.col("arrived_at") <= timestamp_literal(self.arrived_by))
+
+    def lines_of(self, paths: DataFrame, archived: bool = False) -> DataFrame:
+        """Lines of the landed files named in ``file_path``; with `archived`, also of files that have left the landing area."""
+        if self.landing or self.arrived_by:
+            paths = paths.join(self.landing_files().select("file_path"), "file_path", "left_semi")
+        if self.landing:
+            names = sorted(r[0] for r in paths.select("file_path").distinct().collect())
+            return landing.read_files(self.spark, self.landing, names, f"{self.state_dir('staging')}/text-{uuid.uuid4().hex}")
+        lines = self.landing_lines()
+        if archived:
+            lines = landing.with_archive(lines, self.archive_lines())
+        return landing.lines_of(lines, paths)
+
+    def _listed_files(self) -> DataFrame:
         own = self.table_dir("landing", "arrivals")
         if self.storage.exists(f"{own}/_SUCCESS"):
             return self.spark.read.schema(LANDING_FILES_SCHEMA).parquet(own)

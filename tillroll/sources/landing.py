@@ -1,8 +1,8 @@
 """The landing area: listing of arrived files and their raw text lines.
 
 The listing (``file_path, feed, file_date, arrived_at``) and the lines
-(``file_path, line_no, line``) are read as tables; :func:`read_landing_folder` builds
-the same two tables from a folder of delimited files for lakes that land real files.
+(``file_path, line_no, line``) are read as tables, or from a folder of real delimited files
+with :func:`list_folder` and :func:`read_files`.
 Parsing is per line, so a file's lines are spread over many tasks.
 """
 
@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import timestamp_literal
 from tillroll.functions.delimited import split_fields, typed_columns
-from tillroll.schemas import FEEDS, FEEDS_BY_LABEL, Feed
+from tillroll.schemas import FEEDS, FEEDS_BY_LABEL, LANDING_LINES_SCHEMA, Feed
 
 
 def daily_path_pattern(feed: Feed) -> str:
@@ -71,12 +72,11 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def accepted_rows(parsed: DataFrame, feed: Feed, loaded_at: dt.datetime) -> DataFrame:
+def accepted_rows(parsed: DataFrame, feed: Feed, loaded_at: dt.datetime | Column) -> DataFrame:
     """Accepted lines as Bronze rows with lineage."""
-    from tillroll.functions.columns import timestamp_literal
-
+    time = loaded_at if isinstance(loaded_at, Column) else timestamp_literal(loaded_at)
     return parsed.where(F.col("bad_column").isNull()).select(
-        *feed.column_names, F.col("file_path").alias("_source_file"), timestamp_literal(loaded_at).alias("_loaded_at")
+        *feed.column_names, F.col("file_path").alias("_source_file"), time.alias("_loaded_at")
     )
 
 
@@ -136,34 +136,39 @@ def _relative(path_col, root: str):
     return F.url_decode(F.regexp_replace(path_col, r"^.*?" + re.escape(bare.rstrip("/")) + "/", ""))
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Listing and lines of a folder of landed delimited files.
-
-    The listing comes from file metadata (modification time as arrival time).  Lines are
-    read splittably; a line's number is the byte offset of its split plus its position in
-    the split, which orders lines within a file (numbers need not be contiguous) and gives
-    the first line of every file, its header, number 1.
-    """
-    root = root.rstrip("/")
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Listing of a folder of landed files, from their metadata alone (modification time as arrival time)."""
     labels = "|".join(FEEDS_BY_LABEL)
-    meta = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
         _relative(F.col("path"), root).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
     )
-    files = meta.select(
+    return found.select(
         "file_path",
         F.regexp_extract("file_path", rf"(?:^|/)({labels})(?:/|_)", 1).alias("feed"),
         F.try_to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias("file_date"),
         "arrived_at",
     )
-    text = spark.read.option("recursiveFileLookup", "true").text(root).select(
+
+
+def read_files(spark: SparkSession, root: str, paths: list[str], staging: str) -> DataFrame:
+    """Lines of the given files below `root`, in the form of the table of landed lines.
+
+    Only line feeds end a line.  Large files are read in several splits: a line's number is the
+    byte offset of its split plus its place in the split, so numbers order the lines and give
+    the first line of every file, its header, number 1.  The text is written to `staging`
+    first, so that every later step sees the same numbers.
+    """
+    if not paths:
+        return spark.createDataFrame([], LANDING_LINES_SCHEMA)
+    text = spark.read.option("lineSep", "\n").text([f"{root.rstrip('/')}/{path}" for path in paths]).select(
         _relative(F.col("_metadata.file_path"), root).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("__start"),
-        F.monotonically_increasing_id().alias("__pos"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
-    )
-    firsts = text.groupBy("file_path", "__start").agg(F.min("__pos").alias("__first"))
-    numbered = text.join(firsts, ["file_path", "__start"]).select(
-        "file_path", (F.col("__start") + F.col("__pos") - F.col("__first") + F.lit(1)).cast("bigint").alias("line_no"), "line"
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    return files, numbered
+    text.write.parquet(staging)
+    text = spark.read.schema(text.schema).parquet(staging)
+    firsts = text.groupBy("file_path", "start").agg(F.min("place").alias("first"))
+    number = (F.col("start") + F.col("place") - F.col("first") + F.lit(1)).cast("bigint")
+    return text.join(F.broadcast(firsts), ["file_path", "start"]).select("file_path", number.alias("line_no"), "line")

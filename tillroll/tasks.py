@@ -569,6 +569,20 @@ def dimension_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.dimension_repair(lake, newest_landed_day(lake), business_time())
 
 
+def run_missed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run for every day since the latest logged one."""
+    from tillroll.plans import recovery
+
+    return recovery.run_missed_days(open_lake(spark, tables_dir))
+
+
+def rebuild_lake_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tables rebuilt from landed and archived files alone."""
+    from tillroll.plans import recovery
+
+    return recovery.rebuild_from_landing(open_lake(spark, tables_dir))
+
+
 # ------------------------------------------------------------ Silver merges
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver transactions as of the second-newest load, merged with the newest load."""
