@@ -30,6 +30,12 @@ def pad_id(col: Column | str, width: int = 3) -> Column:
     return F.lpad(c.cast("string"), width, "0")
 
 
+def shop_text(col: Column | str, width: int = 3) -> Column:
+    """Store id text left-padded with '0' to `width`; longer text is kept."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.length(c) > width, c).otherwise(pad_id(c, width))
+
+
 def flag_column(flag: Flag) -> Column:
     """'FAIL' when the flag's rule fails, else 'PASS'; never NULL."""
     c = F.col(flag.column)

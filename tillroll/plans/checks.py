@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.functions.columns import TIMESTAMP_TEXT_SHAPE, key_text, pad_id, ratio
+from tillroll.functions.columns import TIMESTAMP_TEXT_SHAPE, key_text, pad_id, ratio, shop_text
 from tillroll.schemas import FEEDS, GOLD_TABLES, INVENTORY, MART_GATES, MART_SOURCE, TRANSACTIONS
 
 FEED_ORDER = ("transactions", "inventory", "product", "store")
@@ -56,16 +56,16 @@ def duplicate_keys(tables: dict, sample: int | None = None) -> DataFrame:
         df = tables[name]
         feed = FEEDS[name]
         cols = df.columns
-        grouped = (
-            df.groupBy(*feed.key)
-            .agg(
-                F.count("*").alias("rows"),
-                F.count_distinct("_loaded_at").alias("loads"),
-                # All rows of a group are equal exactly when its smallest and largest row are.
-                F.min(F.struct(*cols)).alias("__lo"),
-                F.max(F.struct(*cols)).alias("__hi"),
-            )
-            .where(F.col("rows") > 1)
+        # Whole rows are compared only where a key is repeated.
+        keys = [f"__key_{k}" for k in range(len(feed.key))]
+        repeated = df.groupBy(*[F.col(k).alias(alias) for k, alias in zip(feed.key, keys)]).count().where("count > 1").drop("count")
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(alias)) for k, alias in zip(feed.key, keys)])
+        grouped = df.join(repeated, same, "left_semi").groupBy(*feed.key).agg(
+            F.count("*").alias("rows"),
+            F.count_distinct("_loaded_at").alias("loads"),
+            # All rows of a group are equal exactly when its smallest and largest row are.
+            F.min(F.struct(*cols)).alias("__lo"),
+            F.max(F.struct(*cols)).alias("__hi"),
         )
         out = grouped.select(
             F.lit(name).alias("table_name"), key_text(feed.key).alias("key_text"),
@@ -379,3 +379,34 @@ def load_latency(landing_files: DataFrame, bronze: dict, goal_minutes: float = 3
         "file_path", "feed", "arrived_at", "loaded_at", minutes.alias("latency_min"),
         (minutes <= goal_minutes).alias("within_goal"),
     )
+
+
+def unusual_daily_volumes(transactions: DataFrame, weeks: int = 8, least: int = 4, tolerance: float = 5.0) -> DataFrame:
+    """Each shop's number of sales lines per open date against what is usual for that weekday.
+
+    Usual is the median over the `weeks` latest earlier open dates of the weekday, from the shop's
+    first line on; a row needs at least `least` of them.  Lines are unusual when they are more than
+    `tolerance` times the median distance from it away.  Dates on which no shop sold are left out.
+    """
+    lines = transactions.dropna(subset=["transaction_date", "store_id_origin"])
+    daily = lines.groupBy(shop_text("store_id_origin").alias("store_id"), "transaction_date").agg(F.count("*").alias("lines"))
+    open_dates = daily.select("transaction_date").distinct()
+    last = open_dates.agg(F.max("transaction_date")).first()[0]
+    span = F.sequence(F.min("transaction_date"), F.lit(last).cast("date"))
+    wanted = daily.groupBy("store_id").agg(span.alias("days")).select("store_id", F.explode("days").alias("transaction_date"))
+    judged = wanted.join(open_dates, "transaction_date").join(daily, ["store_id", "transaction_date"], "left").select(
+        "store_id", "transaction_date", F.coalesce("lines", F.lit(0)).alias("lines")
+    )
+    before = Window.partitionBy("store_id", F.weekday("transaction_date")).orderBy("transaction_date").rowsBetween(-weeks, -1)
+    usual = judged.withColumn("history", F.collect_list("lines").over(before)).where(F.size("history") >= least)
+    usual = usual.withColumn("usual_lines", _median("history"))
+    apart = F.transform("history", lambda count: F.abs(count - F.col("usual_lines")))
+    usual = usual.withColumn("apart", apart).withColumn("spread", _median("apart"))
+    unusual = F.abs(F.col("lines") - F.col("usual_lines")) > tolerance * F.greatest("spread", F.lit(1.0))
+    return usual.select("store_id", "transaction_date", "lines", "usual_lines", "spread", unusual.alias("unusual"))
+
+
+def _median(array: str):
+    """The median of an array of numbers; an even count's is the mean of the middle two."""
+    ordered, size = F.sort_array(array), F.size(array)
+    return (F.get(ordered, ((size - 1) / 2).cast("int")) + F.get(ordered, (size / 2).cast("int"))) / F.lit(2.0)

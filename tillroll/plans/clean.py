@@ -46,23 +46,14 @@ def clean(bronze: DataFrame, feed: Feed | str, staged_at: dt.datetime, per_load_
     return conform(latest, feed, staged_at)
 
 
-def layout_for_write(df: DataFrame, feed: Feed, partitions: int | None = None) -> DataFrame:
-    """Range-split rows by business date then key, so each task writes few date folders
-    and a date holding a large share of rows is still spread over several tasks.
+def write_silver(lake, feed: Feed | str, silver: DataFrame) -> DataFrame:
+    """Replace a Silver table with `silver` (facts partitioned by business date).
 
-    Without an explicit `partitions`, adaptive execution sizes the write tasks from the
-    data volume.
+    Rebalancing gives each task few dates to write, and splits a date that is too large for one task.
     """
-    if partitions is None:
-        return df.repartitionByRange(feed.date_column, *feed.key)
-    return df.repartitionByRange(partitions, feed.date_column, *feed.key)
-
-
-def write_silver(lake, feed: Feed | str, silver: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Replace a Silver table with `silver` (facts partitioned by business date)."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     if feed.fact:
-        return lake.replace_table("silver", feed.name, layout_for_write(silver, feed, partitions), feed.date_column)
+        return lake.replace_table("silver", feed.name, silver.hint("rebalance", F.col(feed.date_column)), feed.date_column)
     return lake.replace_table("silver", feed.name, silver)
 
 

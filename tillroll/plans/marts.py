@@ -78,8 +78,10 @@ def product_sales_performance(transactions: DataFrame, product: DataFrame) -> Da
         "sku_id", "style_desc", "division_desc", "department_desc", "class_desc",
         "brand", "product_status", "color_desc", "size",
     )
-    joined = lines.join(attrs, "sku_id", "left")
-    return joined.groupBy(*PRODUCT_SALES_KEYS).agg(*_sales_measures("discount_amount", "avg_discount"))
+    # The catalogue has one row per SKU, so lines are summed before they meet it.
+    sold = lines.groupBy("transaction_date", "sku_id").agg(*_sales_measures("discount_amount", "avg_discount"))
+    measures = [name for name in sold.columns if name not in PRODUCT_SALES_KEYS]
+    return sold.join(attrs, "sku_id", "left").select(*PRODUCT_SALES_KEYS, *measures)
 
 
 def inventory_health(inventory: DataFrame, store: DataFrame, product: DataFrame) -> DataFrame:

@@ -202,6 +202,15 @@ class Lake:
         paths = [self.input_path(f"bronze_{feed.name}") if in_place and n == 0 else f"{own}/load_id={n}" for n in loads]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def bronze_history(self, feed: Feed | str) -> DataFrame:
+        """Rows of all snapshots that a Bronze dimension ever held, those that a later one replaced included."""
+        feed = FEEDS[feed] if isinstance(feed, str) else feed
+        base, source = self.table_dir("bronze", feed.name), self.input_path(f"bronze_{feed.name}")
+        versions = self.storage.marked(base, "version-*")
+        paths = [f"{base}/{v}/{load}" for v in versions for load in self.storage.marked(f"{base}/{v}", "load_id=*")]
+        paths += [source] if source else []
+        return self.spark.read.schema(feed.bronze_schema()).parquet(*paths) if paths else self.spark.createDataFrame([], feed.bronze_schema())
+
     def own_bronze(self, feed: Feed | str) -> str:
         """The lake's own Bronze folder.  The first write starts it over the input table, which is not copied."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed

@@ -98,25 +98,23 @@ def _at(day, hh: int, mm: int):
     return dt.datetime.combine(day, dt.time(hh, mm))
 
 
-def _clean_all(lake: Lake, clock=None, write: bool = False) -> dict[str, DataFrame]:
+def _clean_all(lake: Lake, clock=None) -> dict[str, DataFrame]:
     clock = clock or utc_now()
-    if write:
-        return _silver(lake, "transactions", "inventory", "product", "store", clock=clock)
     return {f: clean_plan.clean(lake.bronze(f), f, clock) for f in ("transactions", "inventory", "product", "store")}
 
 
-def _marts_from(lake: Lake, silver: dict) -> dict[str, DataFrame]:
-    return marts.write_marts(lake, silver["transactions"], silver["inventory"], silver["store"], silver["product"])
-
-
 # ------------------------------------------------------------ validation
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per table and layer after a full rebuild, with distinct keys for Bronze and Silver."""
     from tillroll.plans import checks
 
     lake = open_lake(spark, tables_dir)
-    silver = _clean_all(lake, write=True)
-    gold = _marts_from(lake, silver)
+    silver = _clean_all(lake)
+    gold = {
+        "daily_sales_summary": marts.daily_sales_summary(silver["transactions"], silver["store"]),
+        "product_sales_performance": marts.product_sales_performance(silver["transactions"], silver["product"]),
+        "inventory_health": marts.inventory_health(silver["inventory"], silver["store"], silver["product"]),
+    }
     bronze = {f: lake.bronze(f) for f in silver}
     return checks.table_row_counts(bronze, silver, gold)
 
@@ -737,6 +735,55 @@ def shop_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchandising.shop_revenue_forecast(sold)
 
 
+def _cleaned(lake: Lake, *feeds: str) -> list[DataFrame]:
+    return [clean_plan.clean(lake.bronze(feed), feed, utc_now()) for feed in feeds]
+
+
+def skus_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of SKUs that at least two transactions hold together."""
+    from tillroll.plans import baskets
+
+    return baskets.skus_bought_together(*_cleaned(open_lake(spark, tables_dir), "transactions"))
+
+
+def average_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions and revenue per transaction of every month, per shop and for the chain."""
+    from tillroll.plans import baskets
+
+    lake = open_lake(spark, tables_dir)
+    baskets.write_basket_parts(lake, *_cleaned(lake, "transactions"))
+    return baskets.average_basket(lake)
+
+
+def sales_as_of_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales line with the catalogue as it was on its date."""
+    from tillroll.plans import catalogue
+
+    lake = open_lake(spark, tables_dir)
+    return catalogue.sales_as_of_catalogue(*_cleaned(lake, "transactions"), lake.bronze_history("product"))
+
+
+def orphan_sku_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue SKUs one typing error away from those sold but missing."""
+    from tillroll.plans import catalogue
+
+    return catalogue.orphan_sku_matches(*_cleaned(open_lake(spark, tables_dir), "transactions", "product"))
+
+
+def unusual_daily_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shops and dates with far more or fewer sales lines than usual for the weekday."""
+    from tillroll.plans import checks
+
+    return checks.unusual_daily_volumes(*_cleaned(open_lake(spark, tables_dir), "transactions"))
+
+
+def stream_missing_file_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alarm per feed and day whose file hadn't landed by 12:30."""
+    from tillroll.streaming.alarms import replay_alarms
+
+    return replay_alarms(open_lake(spark, tables_dir))
+
+
 def stream_inventory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inventory health mart kept current by the inventory change stream."""
     from tillroll.streaming.inventory import stream_inventory_health as run
