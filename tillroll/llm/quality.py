@@ -163,9 +163,9 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with all their columns.
 
-    The estimates are fitted on the statistics alone; then each row is judged where it is
-    read, so that no text is shuffled.
+    The estimates are fitted on the statistics alone and stored, so that Spark knows how small they are;
+    then each row is judged where it is read, and no text is shuffled. Null and empty texts go.
     """
     features = with_features(statistics(docs))
     fits = fit_groups(staged(features.select("group", "base_failed", *FEATURES), "quality").where("not base_failed"))
-    return judged(features, fits).where("kept").select("row.*")
+    return judged(features, staged(fits, "quality-fits")).where("kept").select("row.*")

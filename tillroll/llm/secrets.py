@@ -8,10 +8,10 @@ import json
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_batches
+from tillroll.llm.batches import map_batches, ship_library
 
 #: Credentials by spelling: (kind, pattern, group whose length counts, its least length).
 SPELLED = (
@@ -24,6 +24,8 @@ KINDS = ("assign", "access", "hex", "signed_token", "private_key")
 
 #: What the first and last line of every armoured private key end with.
 ARMOUR = "PRIVATE KEY-----"
+#: What OpenSSH's encoding of keys begins with.
+OPENSSH = b"openssh-key-v1\0"
 #: Object identifiers of encryption by password begin with one of these.
 BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
@@ -36,6 +38,9 @@ _ARMOURED = re.compile(
 _BREAKS = re.compile(r"\s|\\+[nrt]?")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
+#: Where the base64 text of a private key may begin, in a longer word too, and its lines.
+_KEY_STARTS = re.compile(r"(?<![A-Za-z0-9+])(?:M[A-I][A-Za-z0-9+/]{30}|b3BlbnNzaC1rZXktdjEA)")
+_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 _LONG = re.compile(r"\S{24,}")
 _HEX = re.compile(r"(?:[0-9a-fA-F]{2})+")
 
@@ -57,9 +62,52 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if long_words:
         found += [("signed_token", *match.span()) for match in _SIGNED.finditer(text) if is_signed_token(*match.groups())]
         found += [("private_key", *match.span()) for match in _ENCODED.finditer(text) if holds_private_key(decoded(match[0]))]
+        found += bare_keys(text)
     if ARMOUR in text:
         found += [("private_key", *match.span()) for match in _ARMOURED.finditer(text) if is_armoured_key(*match.groups())]
-    return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+    keys = [span for span in found if span[0] == "private_key"]
+    inner = {a for a in keys for b in keys if a != b and b[1] <= a[1] and a[2] <= b[2]}
+    return sorted(set(found) - inner, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+
+
+def bare_keys(text: str) -> list[tuple[str, int, int]]:
+    """Private keys in base64 that follow a path or run over several lines without an armour.
+
+    The length that a key states tells where it ends.
+    """
+    found, end = [], 0
+    for start in _KEY_STARTS.finditer(text):
+        if start.start() < end:
+            continue
+        lines = _LINES.match(text, start.start())[0]
+        places = [k for k, character in enumerate(lines) if character not in "\r\n"]
+        size = stated_size("".join(lines[k] for k in places))
+        if size > len(places):
+            continue
+        places = places[: -(-size // 3) * 4]
+        word = "".join(lines[k] for k in places)
+        if is_private_key(decoded(word)):
+            end = start.start() + places[-1] + 1
+            found.append(("private_key", start.start(), end))
+    return found
+
+
+def stated_size(word: str) -> int:
+    """The number of bytes that the lengths at the beginning of a base64 key add up to."""
+    head = decoded(word[:8])
+    if head[0] == 0x30:
+        more = head[1] & 0x7F if head[1] >= 0x80 else 0
+        return 2 + more + (int.from_bytes(head[2 : 2 + more], "big") if more else head[1])
+    data, at = decoded(word.rstrip("=")[: len(word) // 4 * 4]), len(OPENSSH)
+    number = lambda: int.from_bytes(data[at : at + 4], "big")
+    for _ in range(3):
+        at += 4 + number()
+    fields, at = number() + 1, at + 4  # the public keys, then the private ones
+    for _ in range(fields):
+        if at >= len(data):
+            return len(word) + 1
+        at += 4 + number()
+    return at
 
 
 def decoded(word: str) -> bytes:
@@ -102,8 +150,8 @@ def holds_private_key(data: bytes) -> bool:
 
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in a DER or OpenSSH encoding, by all its nested lengths."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return _has_length_prefixed_fields(data[15:])
+    if data.startswith(OPENSSH):
+        return _has_length_prefixed_fields(data[len(OPENSSH) :])
     outer = _elements(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -180,6 +228,7 @@ def redacted(text: str | None, mask: str = "[secret]") -> str | None:
 
 def redact_secrets(texts: Column, mask: str = "[secret]") -> Column:
     """The column of texts without credentials; null stays null."""
+    ship_library(SparkSession.active())
 
     @F.udf("string", useArrow=True)
     def clean(text: str | None) -> str | None:

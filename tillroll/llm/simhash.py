@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_batches, map_stream, staged
@@ -40,13 +40,18 @@ def fingerprint(text: bytes | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fingerprint`` of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and the signed 64-bit ``fingerprint`` of every row of ``docs``."""
 
     def run(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch.column(0), "fingerprint": [fingerprint(text, shingle) for text in batch.column(1).to_pylist()]}
+        prints = [fingerprint(text, shingle) for text in batch["text"].to_pylist()]
+        return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": prints}
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return map_batches(texts, run, "doc_id long, fingerprint long")
+    return map_batches(_keyed(docs, id_col, text_col), run, "doc_id long, text_hash long, fingerprint long")
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    text = F.col(f"`{text_col}`").cast("binary")
+    return docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), *more)
 
 
 def near_duplicates(
@@ -65,16 +70,22 @@ def near_duplicates(
     share some pair of blocks. There they are compared exactly.
     """
     prints = staged(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(_links(distinct.where("first_id is not null"), max_bits, tile))
-    groups = distinct.join(components, F.col("first_id") == F.col("id"), "left").select(
-        F.col("fingerprint").alias("key"), F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return prints.join(groups, F.col("fingerprint") == F.col("key"), "left").select(
+    groups = near_fingerprints(prints, max_bits, tile)
+    named = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return prints.join(groups.join(named, "group"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def near_fingerprints(prints: DataFrame, max_bits: int, tile: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``group`` (the smallest fingerprint in it) and its smallest document id."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    components = connected_components(_links(distinct, max_bits, tile))
+    return distinct.join(components, F.col("fingerprint") == F.col("id"), "left").select(
+        "fingerprint", F.coalesce("component_id", "fingerprint").alias("group"), "first_id"
+    )
+
+
 def block_masks(max_bits: int) -> list[int]:
     """Signed masks of every pair of the ``max_bits + 2`` blocks that 64 bits are cut into."""
     edges = np.linspace(0, 64, max_bits + 3).round().astype(int).tolist()
@@ -83,36 +94,36 @@ def block_masks(max_bits: int) -> list[int]:
 
 
 def _links(distinct: DataFrame, max_bits: int, tile: int) -> DataFrame:
-    """Links between the documents ``a`` and ``b`` that stand for near fingerprints.
+    """Links between near fingerprints ``a`` and ``b``.
 
     A group of n fingerprints gives fewer than n links: enough to connect what is near.
     """
     masks = block_masks(max_bits)
     keyed = distinct.select(
-        "fingerprint", "first_id", F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))).alias("pair", "bits")
+        "fingerprint", F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))).alias("pair", "bits")
     )
     dealt = keyed.repartition("pair", "bits").sortWithinPartitions("pair", "bits", F.bit_count("fingerprint"), "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for pair, bits, prints, ids in _whole_groups(batches):
+        for pair, bits, prints in _whole_groups(batches):
             starts = np.flatnonzero(np.concatenate(([True], (pair[1:] != pair[:-1]) | (bits[1:] != bits[:-1]), [True])))
             a, b = [], []
             for k in np.flatnonzero(np.diff(starts) > 1).tolist():
                 group = slice(starts[k], starts[k + 1])
                 roots = near_groups(prints[group], max_bits, tile)
                 hung = np.flatnonzero(roots != np.arange(len(roots)))
-                a.append(ids[group][hung])
-                b.append(ids[group][roots[hung]])
+                a.append(prints[group][hung])
+                b.append(prints[group][roots[hung]])
             if a:
                 yield {"a": np.concatenate(a), "b": np.concatenate(b)}
 
-    return map_stream(dealt.select("pair", "bits", "fingerprint", "first_id"), run, "a long, b long", rows=100_000)
+    return map_stream(dealt.select("pair", "bits", "fingerprint"), run, "a long, b long", rows=100_000)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """The sorted batches' columns, cut so that no group of equal first two columns is split.
 
-    Only the last group so far is held back; all of it is distinct numbers, 28 bytes each.
+    Only the last group so far is held back; all of it is distinct numbers, 20 bytes each.
     """
     held: list[list[np.ndarray]] = []
     for batch in batches:
@@ -163,12 +174,19 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = flat
 
 
-def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4, tile: int = 1024) -> DataFrame:
     """``docs`` without near copies: of each group, the document with the smallest id stays.
 
-    Rows that repeat the smallest id with other values are one document, of which one row
-    stays. Rows with a null id can't be told apart and all stay.
+    Rows are told apart by id and text, so unrelated documents that share an id, or have none, all stay;
+    of rows that agree in both, one stays. Documents without words are copies of each other.
     """
-    firsts = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(firsts, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    prints = staged(fingerprints(docs, shingle), "fingerprints")
+    grouped = prints.join(near_fingerprints(prints, max_bits, tile), "fingerprint")
+    # Documents without an id come last in their group.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    firsts = grouped.groupBy("group").agg(F.min_by(F.struct("doc_id", "text_hash"), order).alias("first")).select("first.*")
+    firsts = firsts.select(F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    kept = _keyed(docs, "doc_id", "text", row).drop("text").join(firsts, same, "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
