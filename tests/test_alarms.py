@@ -70,9 +70,8 @@ def test_live_alarm_needs_no_arrival():
     now, state = dt.datetime(2026, 3, 2, 8), _State()
     update = watched(lambda: now)
     first = pd.DataFrame({"arrived_at": [pd.Timestamp(now)], "file_path": [_path("Store", FIRST)]})
-    assert all(frame.empty for frame in update(("landing",), iter([first]), state)) and state.wait == 4.5 * 3600 * 1000 + 1000
+    assert not list(update(("landing",), iter([first]), state)) and state.wait == 4.5 * 3600 * 1000 + 1000
     now, state.hasTimedOut = dt.datetime(2026, 3, 2, 12, 30, 1), True
     (alarms,) = update(("landing",), iter([]), state)
     assert set(alarms["feed"]) == {"Transactions", "Inventory", "Product"}
-    (again,) = update(("landing",), iter([]), state)
-    assert again.empty
+    assert not list(update(("landing",), iter([]), state))

@@ -83,7 +83,8 @@ def watched(clock: Callable[[], dt.datetime] | None):
             cutoff = dt.datetime.combine(watch.next_day or now.date(), ARRIVAL_CUTOFF)
             state.setTimeoutDuration(max(1000, int((cutoff - now).total_seconds() * 1000) + 1000))
         state.update((watch.saved(),))
-        yield pd.DataFrame(alarms, columns=["feed", "file_date", "alarm_at", "latest_file_date"])
+        if alarms:
+            yield pd.DataFrame(alarms, columns=["feed", "file_date", "alarm_at", "latest_file_date"])
 
     return update
 
