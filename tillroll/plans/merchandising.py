@@ -65,6 +65,12 @@ def return_rate_by_department(transactions: DataFrame, product: DataFrame) -> Da
     )
 
 
+def _shipping_shop() -> F.Column:
+    """The id of the shop that shipped a sales line, where it is a number."""
+    shop = F.col("store_id_fullfilled")
+    return F.when(shop.rlike(r"\A[0-9]+\z"), shop.try_cast("bigint"))
+
+
 def stock_movement_check(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
     """Changes in a shop's stock of a SKU that receipts and sales since the previous count don't explain.
 
@@ -78,8 +84,7 @@ def stock_movement_check(inventory: DataFrame, transactions: DataFrame) -> DataF
         .groupBy("sku_id", "store_id", F.col("inventory_date").alias("day"))
         .agg(F.sum("onhand_qty").alias("onhand_qty"), F.sum(F.coalesce("receipts_qty", F.lit(0))).alias("received"))
     )
-    shop = F.when(F.col("store_id_fullfilled").rlike(r"\A[0-9]+\z"), F.col("store_id_fullfilled").try_cast("bigint"))
-    sales = transactions.groupBy("sku_id", shop.alias("store_id"), F.col("transaction_date").alias("day")).agg(
+    sales = transactions.groupBy("sku_id", _shipping_shop().alias("store_id"), F.col("transaction_date").alias("day")).agg(
         F.sum(F.coalesce("quantity_sold", F.lit(0))).alias("sold")
     )
     days = (
@@ -127,3 +132,39 @@ def shop_revenue_forecast(transactions: DataFrame, ahead: int = 28, weeks: int =
             F.when(date <= latest, F.coalesce("revenue", F.lit(0.0))).alias("actual_revenue"),
         )
     )
+
+
+def stock_transfer_plan(inventory: DataFrame, transactions: DataFrame, window_days: int = 28, low_stock: int = 5) -> DataFrame:
+    """Units of each SKU to send from shops with stock to spare to shops about to run out.
+
+    A shop needs what it sold in the `window_days` up to the latest count beyond its stock, and spares
+    what it holds beyond both its sales and `low_stock`. Spare and needed units each form a
+    queue per SKU, largest shop first, and the n-th spare unit goes to the n-th needed one.
+
+    Both queues are cut at each other's borders in one sorted pass over a SKU's shops, so no
+    pairs of shops are compared.
+    """
+    pair = ["sku_id", "store_id"]
+    counted = inventory.select(*pair, "inventory_date", "onhand_qty").dropna()
+    daily = counted.groupBy(*pair, "inventory_date").agg(F.sum("onhand_qty").alias("onhand_qty"))
+    stock = daily.groupBy(*pair).agg(F.max(F.struct("inventory_date", "onhand_qty"))["onhand_qty"].alias("stock"))
+    latest = F.lit(counted.agg(F.max("inventory_date")).first()[0]).cast("date")
+    recent = F.col("transaction_date").between(F.date_sub(latest, window_days - 1), latest)
+    sales = transactions.where(recent).groupBy("sku_id", _shipping_shop().alias("store_id")).agg(F.sum("quantity_sold").alias("sold"))
+    shops = stock.join(sales, pair, "left").withColumn("sold", F.coalesce("sold", F.lit(0)))
+    spare = F.col("stock") - F.greatest("sold", F.lit(low_stock))
+    needed = F.when(F.col("sold") > 0, F.col("sold") - F.col("stock"))
+    # No shop has both: one needs more than its stock, the other has stock beyond its sales.
+    amounts = shops.select(*pair, (spare > 0).alias("gives"), F.when(spare > 0, spare).otherwise(needed).alias("units")).where("units > 0")
+    queue = Window.partitionBy("sku_id", "gives").orderBy(F.desc("units"), "store_id").rowsBetween(Window.unboundedPreceding, 0)
+    queued = amounts.withColumn("end", F.sum("units").over(queue)).withColumn("start", F.col("end") - F.col("units"))
+    place = F.struct("store_id", "end")
+    borders = queued.groupBy("sku_id", "start").agg(
+        F.max(F.when(F.col("gives"), place)).alias("giver"), F.max(F.when(~F.col("gives"), place)).alias("taker")
+    )
+    so_far = Window.partitionBy("sku_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    matched = borders.select("sku_id", "start", *[F.last(side, True).over(so_far).alias(side) for side in ("giver", "taker")])
+    return matched.dropna().select(
+        "sku_id", F.col("giver.store_id").alias("from_store"), F.col("taker.store_id").alias("to_store"),
+        (F.least("giver.end", "taker.end") - F.col("start")).cast("bigint").alias("units"),
+    ).where("units > 0")

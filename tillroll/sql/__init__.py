@@ -22,6 +22,7 @@ STATED_JOBS = (
     "padded_store_collisions", "load_latency", "shifted_store_rows", "table_row_counts", "quarantined_rows",
     "failure_digest", "freshness", "like_for_like_growth", "runs_on_day", "step_durations",
     "resolve_like_store_chains", "stock_cover_days", "return_rate_by_department",
+    "stock_transfer_plan",
 )
 
 

@@ -789,3 +789,24 @@ def stream_inventory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.streaming.inventory import stream_inventory_health as run
 
     return run(open_lake(spark, tables_dir))
+
+
+def stock_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock moves from shops with units to spare to shops about to run out."""
+    from tillroll.plans import merchandising
+
+    return merchandising.stock_transfer_plan(*_cleaned(open_lake(spark, tables_dir), "inventory", "transactions"))
+
+
+def restated_sales_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each load changed in the revenue and units of each sales day."""
+    from tillroll.plans import corrections
+
+    return corrections.restated_sales_days(open_lake(spark, tables_dir).bronze("transactions"))
+
+
+def withdraw_fact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the latest file of each fact table out of Bronze, Silver and the marts."""
+    from tillroll.plans import corrections
+
+    return corrections.withdraw_fact_files(open_lake(spark, tables_dir))
