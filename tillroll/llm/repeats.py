@@ -23,9 +23,9 @@ MOST_WINDOWS = 63
 #: Segments that one index holds on average, about 50 words each.
 SHARD = 100_000
 #: What a shard knows of a segment beside its words. Stored column by column, which packs better.
-PART = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("null_id", "?"), ("text_key", "<i4"), ("first", "<i4")])
-#: An anchor is frequent with this share of all segments, so at most as many are, and with a tenth of a shard at least.
-FREQUENT = 1 / 20_000
+PART = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("null_id", "?"), ("text_key", "<i4"), ("first", "<i4"), ("repeated", "<i8")])
+#: An anchor is frequent with over a tenth of a shard and over this share of all segments, so at most a million anchors are.
+FREQUENT = 1 / 1_000_000
 
 
 def segments(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,16 +64,18 @@ def remove_repeats(docs: DataFrame, least_words: int = 35, id_col: str = "doc_id
     The corpus is dealt to shards by content, so that equal windows share one and the work
     grows with the corpus, not with its square. Each shard builds a compressed index of its
     distinct segments and streams them through it. The windows of frequent anchors are dealt
-    one by one by their own content, so that a passage in a third of all documents doesn't
-    gather them in one shard.
+    one by one by their own content. Of these, the ones with the most copies are counted
+    beforehand: they need no search and stay spread by document, so that a passage in a third
+    of all documents doesn't gather them in one shard.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.hash(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("text")
     )
-    total, frequent = _frequent_anchors(texts, least_words)
+    total, frequent, crowded = _frequent_anchors(texts, least_words)
+    copied = _copied_windows(texts, least_words, crowded, _most(total)) if len(crowded) else crowded
     shards = -(-total // SHARD) or 1
     found = (
-        map_stream(texts, _dealer(least_words, shards, frequent), "shard int, parts binary, passages binary", rows=10_000)
+        map_stream(texts, _dealer(least_words, shards, frequent, copied), "shard int, parts binary, passages binary", rows=10_000)
         .groupBy("shard").applyInArrow(_searcher(least_words), "doc_id long, null_id boolean, text_key int, first int, windows long")
         .withColumn("doc_id", F.when(~F.col("null_id"), F.col("doc_id")))
     )
@@ -107,8 +109,13 @@ def covered(first: list[int], windows: list[int], n_words: int, window: int) ->
     return np.cumsum(edges)[:n_words] > 0
 
 
-def _frequent_anchors(texts: DataFrame, window: int) -> tuple[int, np.ndarray]:
-    """The number of all segments, and the sorted anchors that a fixed share of them has."""
+def _most(total: int) -> float:
+    """How many of ``total`` segments may share an anchor and still go to one shard."""
+    return max(SHARD // 10, total * FREQUENT)
+
+
+def _frequent_anchors(texts: DataFrame, window: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of all segments, the sorted anchors that too many of them have, and those with ten times as many."""
 
     def run(batch: pa.RecordBatch) -> dict:
         return {"anchor": np.concatenate([segments((text or b"").split(), window)[2] for text in batch.column(2).to_pylist()])}
@@ -117,12 +124,60 @@ def _frequent_anchors(texts: DataFrame, window: int) -> tuple[int, np.ndarray]:
     largest = counts.groupBy(F.expr(f"if(count > {SHARD // 10}, anchor, null)").alias("anchor")).agg(F.sum("count").alias("count"))
     largest = staged(largest, "anchors")
     total = largest.agg(F.sum("count")).first()[0] or 0
-    frequent = largest.where(f"anchor is not null and count > {total * FREQUENT}").collect()
-    return total, np.sort(np.array([row["anchor"] for row in frequent], np.int64))
+    frequent = largest.where(f"anchor is not null and count > {_most(total)}").orderBy("anchor").collect()
+    anchors, sizes = (np.array([row[k] for row in frequent], np.int64) for k in range(2))
+    return total, anchors, anchors[sizes > 10 * _most(total)]
+
+
+def _copied_windows(texts: DataFrame, window: int, crowded: np.ndarray, most: float) -> np.ndarray:
+    """Sorted hashes of the windows that have a crowded anchor and over ten times ``most`` copies.
+
+    There are a few million at most, however large the corpus is.
+    """
+
+    def run(batch: pa.RecordBatch) -> dict:
+        hashes = [np.zeros(0, np.int64)]
+        for text in batch.column(2).to_pylist():
+            words = (text or b"").split()
+            first, count, anchors = segments(words, window)
+            single = contained(anchors, crowded)
+            if single.any():
+                hashes.append(_hashed(_cut(words, _each(first[single], count[single]), 1, window)))
+        return {"hash": np.concatenate(hashes)}
+
+    counts = map_batches(texts, run, "hash long").groupBy("hash").count()
+    return np.array([row["hash"] for row in counts.where(f"count > {10 * most}").orderBy("hash").collect()], np.int64)
+
 
+def contained(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
-def _dealer(window: int, shards: int, frequent: np.ndarray):
-    """Deals the segments of each batch to shards, a packed row for each: with ``PART`` for every segment and the words of all."""
+
+def _each(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The first words of all windows in runs that begin at ``first``."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _cut(words: list[bytes], first: np.ndarray, count: np.ndarray | int, window: int) -> list[bytes]:
+    """The words of each run of ``count`` windows from ``first``, joined by spaces."""
+    joined = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    return [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first + count + window - 2].tolist())]
+
+
+def _hashed(passages: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, passages), np.uint64, len(passages)).view(np.int64)
+
+
+def _dealer(window: int, shards: int, frequent: np.ndarray, copied: np.ndarray):
+    """Deals the segments of each batch to shards, a packed row for each: with ``PART`` for every segment and the words of all.
+
+    Windows known to have copies go without their words, to a shard that follows from the document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         pack = zstandard.ZstdCompressor(level=3).compress
@@ -133,20 +188,23 @@ def _dealer(window: int, shards: int, frequent: np.ndarray):
                 first, count, anchors = segments(words, window)
                 if not len(first):
                     continue
-                joined = b" ".join(words)
-                ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-                starts = np.concatenate(([0], ends[:-1] + 1))
-                single = np.isin(anchors, frequent)
-                if single.any():
-                    alone = np.concatenate([np.arange(a, a + n) for a, n in zip(first[single], count[single])])
-                    first = np.concatenate((first[~single], alone))
-                    count = np.concatenate((count[~single], np.ones(len(alone), np.int64)))
-                cut = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first + count + window - 2].tolist())]
+                single, repeated = contained(anchors, frequent), np.zeros(len(first), np.int64)
                 if single.any():
-                    own = [xxhash.xxh64_intdigest(passage) >> PLACE_BITS for passage in cut[len(cut) - len(alone) :]]
-                    anchors = np.concatenate((anchors[~single], np.array(own, np.int64)))
+                    alone, run_of = _each(first[single], count[single]), np.repeat(np.flatnonzero(single), count[single])
+                    cut = _cut(words, alone, 1, window)
+                    hashes = _hashed(cut)
+                    known = contained(hashes, copied)
+                    np.bitwise_or.at(repeated, run_of[known], 1 << (alone - first[run_of])[known])
+                    settled, others = np.flatnonzero(repeated), np.flatnonzero(~known)
+                    own = (hashes[others].view(np.uint64) >> np.uint64(PLACE_BITS)).astype(np.int64)
+                    cut = _cut(words, first[~single], count[~single], window) + [cut[k] for k in others.tolist()] + [b""] * len(settled)
+                    anchors = np.concatenate((anchors[~single], own, abs(doc_id or 0) + first[settled]))
+                    first = np.concatenate((first[~single], alone[others], first[settled]))
+                    repeated = np.concatenate((np.zeros(len(first) - len(settled), np.int64), repeated[settled]))
+                else:
+                    cut = _cut(words, first, count, window)
                 part = np.empty(len(first), PART)
-                part["anchor"], part["first"], part["text_key"] = anchors, first, text_key
+                part["anchor"], part["first"], part["text_key"], part["repeated"] = anchors, first, text_key, repeated
                 part["doc_id"], part["null_id"] = doc_id or 0, doc_id is None
                 parts.append(part)
                 passages += cut
@@ -173,7 +231,7 @@ def _searcher(window: int):
         unpack = zstandard.ZstdDecompressor().decompress
         parts = np.concatenate([_unpacked(unpack(packed)) for packed in shard["parts"].to_pylist()])
         _, anchor, sizes = np.unique(parts["anchor"], return_inverse=True, return_counts=True)
-        again = sizes[anchor] > 1
+        again = (sizes[anchor] > 1) & (parts["repeated"] == 0)
         known: dict[bytes, int] = {}
         copies: list[int] = []
         which, at = np.zeros(len(parts), np.int64), 0
@@ -191,9 +249,9 @@ def _searcher(window: int):
             words = [[numbers.setdefault(word, len(numbers) + 1) for word in passage.split(b" ")] for passage in known]
             found = FMIndex(words, copies, 2 * window).repeated_windows(window)
             masks = np.array([int.from_bytes(np.packbits(row, bitorder="little").tobytes(), "little") for row in found], np.int64)
-        again[again] = masks[which[again]] != 0
-        kept = parts[again]
-        columns = {name: kept[name] for name in ("doc_id", "null_id", "text_key", "first")} | {"windows": masks[which[again]]}
+        parts["repeated"][again] = masks[which[again]]
+        kept = parts[parts["repeated"] != 0]
+        columns = {name: kept[name] for name in ("doc_id", "null_id", "text_key", "first")} | {"windows": kept["repeated"]}
         return pa.table({name: np.ascontiguousarray(column) for name, column in columns.items()})
 
     return run
