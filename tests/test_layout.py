@@ -24,6 +24,14 @@ def test_a_task_gets_a_bounded_part_of_a_date(spark):
     assert all(tasks[day] == 1 for day in DAYS) and 1 < tasks[None] <= 4
 
 
+def test_tasks_get_about_the_same_number_of_rows(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=n) for n in range(120)]
+    rows = bronze(spark, "inventory", [inv(f"S{n}", day=day) for day in days for n in range(5)])
+    dealt = side_by_side(rows, "inventory_date", INVENTORY.key, task_rows=25)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 30
+
+
 def test_latest_rows_are_the_same_in_small_shares(spark):
     rows = _stock(spark).union(_stock(spark).withColumn("onhand_qty", F.lit(3)).withColumn("_loaded_at", F.lit(LOAD_2).cast("timestamp_ntz")))
     for crowded in (0, 1000):
