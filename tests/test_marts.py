@@ -66,3 +66,11 @@ def test_inventory_health_status_and_gate(spark):
     assert out["S9"].total_available_qty is None and out["S9"].inventory_date is None
     assert out["S2"].store_name == "Shop" and out["S2"].total_available_qty == 4
     assert out["S3"].inventory_date == dt.date(2026, 6, 1)
+
+
+def test_latest_stock_day_is_that_of_the_mart(spark):
+    day = dt.date(2026, 6, 2)
+    rows = [inv(), inv(day=day, onhand=None), inv(day=day, onhand=1), inv(sku=None, day=day + dt.timedelta(1)), inv(store=None, day=day + dt.timedelta(2)), inv(day=None)]
+    health = marts.inventory_health(*[_silver(spark, f, r) for f, r in (("inventory", rows), ("store", []), ("product", []))])
+    assert marts.latest_stock_day(bronze(spark, "inventory", rows)) == day == max(r[0] for r in health.select("inventory_date").dropna().collect())
+    assert marts.latest_stock_day(bronze(spark, "inventory", [])) is None
