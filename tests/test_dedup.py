@@ -31,3 +31,11 @@ def test_rows_of_ordinary_keys_are_shuffled_unsorted(spark):
     plan = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     below_the_shuffle = plan.split("Exchange hashpartitioning(channel_id")[-1]
     assert "Scan" in below_the_shuffle and "Sort" not in below_the_shuffle
+
+
+def test_rows_dealt_by_shop_are_grouped_without_another_shuffle(spark):
+    for crowded in (10, 1_000_000):
+        latest = latest_per_key(_rows(spark), KEY, crowded=crowded, dealt_by=("sku_id", "store_id"))
+        assert sorted(latest.collect(), key=str) == sorted(latest_per_key(_rows(spark), KEY).collect(), key=str)
+    per_shop = latest.groupBy("sku_id", "store_id").agg({"onhand_qty": "sum"})
+    assert per_shop._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

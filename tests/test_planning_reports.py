@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from builders import CLOCK, bronze, inv, shop, txn
+from builders import CLOCK, LOAD_2, bronze, inv, shop, txn
 from tillroll.plans import checks, merchandising
 from tillroll.plans.clean import clean
 from tillroll.schemas import LANDING_FILES_SCHEMA, LANDING_LINES_SCHEMA
@@ -68,3 +68,17 @@ def test_forecast_learns_only_from_earlier_days(spark):
 
 def test_forecast_of_no_sales_is_empty(spark):
     assert merchandising.shop_revenue_forecast(_silver(spark, "transactions", [])).count() == 0
+
+
+def test_latest_count_is_found_among_cleaned_rows(spark):
+    later = DAY + dt.timedelta(days=1)
+    rows = [inv(store=1, onhand=30), inv(store=2, onhand=0), inv(sku="S2", day=later, onhand=5), inv(sku="S2", day=later, onhand=None, load=LOAD_2)]
+    raw = bronze(spark, "inventory", rows)
+    stock = clean(raw, "inventory", CLOCK, dealt_by=("sku_id", "store_id"))
+    sold = _silver(spark, "transactions", [txn(qty=4, store_id_fullfilled="2")])
+    day = merchandising.latest_counted_day(stock, raw)
+    assert day == DAY and merchandising.latest_counted_day(stock.limit(0), raw) is None
+    plan = merchandising.stock_transfer_plan(stock, sold, day=day)
+    assert [tuple(r) for r in plan.collect()] == [("S1", 1, 2, 4)]
+    moved = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert moved.count("Exchange hashpartitioning(sku_id") <= 4

@@ -134,11 +134,27 @@ def shop_revenue_forecast(transactions: DataFrame, ahead: int = 28, weeks: int =
     )
 
 
-def stock_transfer_plan(inventory: DataFrame, transactions: DataFrame, window_days: int = 28, low_stock: int = 5) -> DataFrame:
+def latest_counted_day(inventory: DataFrame, bronze: DataFrame) -> dt.date | None:
+    """The newest date with a counted stock row in cleaned `inventory`, without cleaning other dates than needed.
+
+    Dates are tried from the newest in `bronze`, the rows that it is made of.  Few are: a date fails only if none
+    of its rows has an on-hand quantity once cleaned.
+    """
+    days = bronze.where("sku_id is not null and store_id is not null and inventory_date is not null")
+    for day in sorted((r[0] for r in days.select("inventory_date").distinct().collect()), reverse=True):
+        counted = inventory.where(F.col("inventory_date") == date_literal(day)).dropna(subset=["sku_id", "store_id", "onhand_qty"])
+        if not counted.isEmpty():
+            return day
+    return None
+
+
+def stock_transfer_plan(
+    inventory: DataFrame, transactions: DataFrame, window_days: int = 28, low_stock: int = 5, day: dt.date | None = None
+) -> DataFrame:
     """Units of each SKU to send from shops with stock to spare to shops about to run out.
 
     A shop needs what it sold in the `window_days` up to the latest count beyond its stock, and spares
-    what it holds beyond both its sales and `low_stock`. Spare and needed units each form a
+    what it holds beyond both its sales and `low_stock`. The latest count is on `day`, by default found in `inventory`. Spare and needed units each form a
     queue per SKU, largest shop first, and the n-th spare unit goes to the n-th needed one.
 
     Both queues are cut at each other's borders in one sorted pass over a SKU's shops, so no
@@ -148,7 +164,7 @@ def stock_transfer_plan(inventory: DataFrame, transactions: DataFrame, window_da
     counted = inventory.select(*pair, "inventory_date", "onhand_qty").dropna()
     daily = counted.groupBy(*pair, "inventory_date").agg(F.sum("onhand_qty").alias("onhand_qty"))
     stock = daily.groupBy(*pair).agg(F.max(F.struct("inventory_date", "onhand_qty"))["onhand_qty"].alias("stock"))
-    latest = F.lit(counted.agg(F.max("inventory_date")).first()[0]).cast("date")
+    latest = F.lit(day or counted.agg(F.max("inventory_date")).first()[0]).cast("date")
     recent = F.col("transaction_date").between(F.date_sub(latest, window_days - 1), latest)
     sales = transactions.where(recent).groupBy("sku_id", _shipping_shop().alias("store_id")).agg(F.sum("quantity_sold").alias("sold"))
     shops = stock.join(sales, pair, "left").withColumn("sold", F.coalesce("sold", F.lit(0)))
@@ -156,6 +172,7 @@ def stock_transfer_plan(inventory: DataFrame, transactions: DataFrame, window_da
     needed = F.when(F.col("sold") > 0, F.col("sold") - F.col("stock"))
     # No shop has both: one needs more than its stock, the other has stock beyond its sales.
     amounts = shops.select(*pair, (spare > 0).alias("gives"), F.when(spare > 0, spare).otherwise(needed).alias("units")).where("units > 0")
+    amounts = amounts.repartition("sku_id")  # Both queues of a SKU and their borders are then found without another shuffle.
     queue = Window.partitionBy("sku_id", "gives").orderBy(F.desc("units"), "store_id").rowsBetween(Window.unboundedPreceding, 0)
     queued = amounts.withColumn("end", F.sum("units").over(queue)).withColumn("start", F.col("end") - F.col("units"))
     place = F.struct("store_id", "end")
