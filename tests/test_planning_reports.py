@@ -49,6 +49,9 @@ def test_stock_movements(spark):
     assert sorted(map(tuple, out.collect())) == [
         ("S1", 1, days[3], days[0], 12, 4, 4, 9, -3), ("S1", 1, days[4], days[3], 9, 0, 0, 9, 0),
     ]
+    # Stock and sales meet in one shuffle by SKU and shop, which their history uses too.
+    initial = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert initial.split("Union")[0].count("Exchange") == 1
 
 
 def test_forecast_learns_only_from_earlier_days(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import date_literal, pad_id, passes, ratio
+from tillroll.operators.layout import deal
 from tillroll.schemas import MART_GATES
 
 
@@ -71,12 +72,13 @@ def _shipping_shop() -> F.Column:
     return F.when(shop.rlike(r"\A[0-9]+\z"), shop.try_cast("bigint"))
 
 
-def stock_movement_check(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
+def stock_movement_check(inventory: DataFrame, transactions: DataFrame, rows: int = 0) -> DataFrame:
     """Changes in a shop's stock of a SKU that receipts and sales since the previous count don't explain.
 
     Stock is summed over channels; rows without SKU, shop, date or on-hand are left out.  Sales are
     those shipped by the shop (ids read as numbers).  Both are reduced to one row per SKU, shop and
-    date before they meet, so a window holds at most one row a day.
+    date before they meet, so a window holds at most one row a day.  Large tables need about their number
+    of stock `rows`, so that each task sorts a bounded part.
     """
     key = ["sku_id", "store_id", "day"]
     counts = (
@@ -87,8 +89,10 @@ def stock_movement_check(inventory: DataFrame, transactions: DataFrame) -> DataF
     sales = transactions.groupBy("sku_id", _shipping_shop().alias("store_id"), F.col("transaction_date").alias("day")).agg(
         F.sum(F.coalesce("quantity_sold", F.lit(0))).alias("sold")
     )
+    both = counts.unionByName(sales, allowMissingColumns=True).dropna(subset=key)
     days = (
-        counts.unionByName(sales, allowMissingColumns=True).dropna(subset=key).groupBy(*key)
+        # Dealt out by SKU and shop, rows need no other shuffle for their history.
+        deal(both, rows, ("sku_id", "store_id")).groupBy(*key)
         .agg(*[F.max(name).alias(name) for name in ("onhand_qty", "received", "sold")])
     )
     in_order = Window.partitionBy("sku_id", "store_id").orderBy("day")
