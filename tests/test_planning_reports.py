@@ -5,7 +5,7 @@ import datetime as dt
 from builders import CLOCK, LOAD_2, bronze, inv, shop, txn
 from tillroll.plans import checks, merchandising
 from tillroll.plans.clean import clean
-from tillroll.schemas import LANDING_FILES_SCHEMA, LANDING_LINES_SCHEMA
+from tillroll.schemas import GOLD_TABLES, LANDING_FILES_SCHEMA, LANDING_LINES_SCHEMA
 from tillroll.sources import landing
 
 DAY = dt.date(2026, 6, 1)
@@ -85,3 +85,13 @@ def test_latest_count_is_found_among_cleaned_rows(spark):
     assert [tuple(r) for r in plan.collect()] == [("S1", 1, 2, 4)]
     moved = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert moved.count("Exchange hashpartitioning(sku_id") <= 4
+
+
+def test_rows_are_counted_without_shuffling_keys(spark):
+    tables = {feed: bronze(spark, feed, []) for feed in checks.FEED_ORDER}
+    tables["inventory"] = bronze(spark, "inventory", [inv(), inv(onhand=3), inv(None), inv(None, store=None)])
+    counts = checks.table_row_counts(tables, tables, {name: tables["store"] for name in GOLD_TABLES})
+    found = {(r.layer, r.table_name): (r.rows, r.distinct_keys) for r in counts.collect()}
+    assert found["bronze", "inventory"] == (4, 3) and found["silver", "store"] == (0, 0)
+    assert "hashpartitioning" in counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in counts.select("layer", "rows")._jdf.queryExecution().executedPlan().toString()

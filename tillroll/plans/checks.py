@@ -25,9 +25,8 @@ def table_row_counts(bronze: dict, silver: dict, gold: dict) -> DataFrame:
         for name in FEED_ORDER:
             df = tables[name]
             keys = list(FEEDS[name].key)
-            counted = df.groupBy(*keys).agg(F.count("*").alias("__n")).agg(
-                F.sum("__n").alias("rows"), F.count("*").alias("distinct_keys")
-            )
+            # Where only rows are asked for, Spark leaves the keys out.
+            counted = df.agg(F.count("*").alias("rows"), F.count_distinct(F.struct(*keys)).alias("distinct_keys"))
             frames.append(
                 counted.select(
                     F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
